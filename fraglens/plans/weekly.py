@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
-from fraglens.operators import activity, extract, health, registry, scoring, universe
+from fraglens.operators import activity, checks, extract, health, marts, registry, scoring, universe
 from fraglens.plans.storage import RunStore
 from fraglens.sources.payloads import latest_fetch_per_target
 from fraglens.sources.tables import Tables
@@ -195,3 +195,79 @@ class WeeklyJob:
             F.lit(self.cfg.snapshot_week).cast("date").alias("snapshot_week"),
             F.lit(self.cfg.methodology_version).alias("methodology_version"),
         ]
+
+    # -- marts ------------------------------------------------------------------
+    @cached_property
+    def packages(self) -> DataFrame:
+        return self._keep(
+            marts.packages_current(self.registry, self.mapping, self.repos, self.eligibility, self.cfg), "packages"
+        )
+
+    @cached_property
+    def evidence(self) -> DataFrame:
+        return self._keep(
+            marts.package_evidence(self.fragility, self.registry, self.rollup, self.scorecards, self.cfg), "evidence"
+        )
+
+    @cached_property
+    def primary(self) -> DataFrame:
+        return marts.primary_findings(self.fragility)
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        return marts.weekly_findings(self.scores, self.primary, self.cfg.findings_k)
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        return marts.coverage_summary(self.packages, self.scores, self.cfg)
+
+    @cached_property
+    def leaderboard(self) -> DataFrame:
+        return marts.leaderboard(self.scores_unrounded, self.primary)
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return marts.package_details(self.packages, self.scores_unrounded, self.evidence, self.rollup)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return marts.weekly_summary(self.findings, self.coverage, self.cfg)
+
+    @cached_property
+    def metadata(self) -> DataFrame:
+        return marts.snapshot_metadata(self.packages, self.source_health, self.cfg)
+
+    # -- checks -------------------------------------------------------------------
+    @cached_property
+    def expected_status(self) -> DataFrame:
+        return health.expected_source_status(self.latest_status, self.cfg.expected_sources)
+
+    @cached_property
+    def blocking(self) -> DataFrame:
+        return health.blocking_sources(self.expected_status, self.latest_status, self.cfg.critical_sources)
+
+    def check_results(self) -> list[DataFrame]:
+        return [
+            checks.score_invariant_checks(self.scores_unrounded),
+            checks.package_invariant_checks(self.packages, self.scorecards),
+            checks.findings_sequence_check(self.findings, self.cfg.findings_k),
+            checks.cross_table_checks(self.scores_unrounded, self.packages, self.importance_inputs),
+            checks.min_cohort_check(self.scores_unrounded, self.cfg.required_ecosystems, self.cfg.min_cohort).select(
+                F.lit("package_scores").alias("table_name"),
+                F.concat(F.lit("min_cohort:"), "ecosystem").alias("check_name"),
+                "violations",
+            ),
+        ]
+
+    @cached_property
+    def gate(self) -> DataFrame:
+        return self._keep(
+            checks.publish_gate(
+                self.check_results(),
+                {"package_scores": self.scores, "packages_current": self.packages,
+                 "source_health_run": self.source_health},
+                self.blocking,
+                self.cfg.mode,
+            ),
+            "gate",
+        )
