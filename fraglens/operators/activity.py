@@ -121,7 +121,8 @@ def release_cadence(releases: DataFrame, snapshot_week: dt.date, days: int = 365
     """Per repository: releases in the last year and the year before, and the latest release.
 
     Drafts, undated rows and releases on or after T are dropped; the latest
-    release is the greatest (date, tag) over all kept history.
+    release is the greatest (date, tag) over all kept history; a missing tag
+    sorts lowest among releases of the same day.
     """
     t = F.lit(snapshot_week).cast("date")
     d = F.to_date(F.coalesce("published_at", "created_at"))
@@ -130,7 +131,10 @@ def release_cadence(releases: DataFrame, snapshot_week: dt.date, days: int = 365
     agg = rows.groupBy("repo_url").agg(
         F.count_if((F.col("d") >= F.date_sub(t, days)) & (F.col("d") < t)).alias("last"),
         F.count_if((F.col("d") >= F.date_sub(t, 2 * days)) & (F.col("d") < F.date_sub(t, days))).alias("prior"),
-        F.max(F.when(F.col("d").isNotNull(), F.struct("d", "tag_name"))).alias("latest"),
+        F.max_by(
+            F.when(F.col("d").isNotNull(), F.struct("d", "tag_name")),
+            F.when(F.col("d").isNotNull(), F.struct("d", F.coalesce("tag_name", F.lit("")))),
+        ).alias("latest"),
     )
     return agg.select(
         "repo_url",
