@@ -21,7 +21,7 @@ from fraglens.functions import (
     parse_utc_timestamp,
     truthy_json,
 )
-from fraglens.sources.payloads import latest_parsed, payload_status
+from fraglens.sources.payloads import latest_parsed, with_status
 
 NPM_SCHEMA = (
     "`dist-tags` map<string,string>, time map<string,string>, "
@@ -92,38 +92,38 @@ def _pypi_parsed(latest: DataFrame) -> DataFrame:
     )
 
 
-def pypi_release_dates(latest: DataFrame) -> DataFrame:
-    """First and latest release dates from a PyPI document's release files.
+def _release_date_columns() -> list[Column]:
+    """First and latest release dates from the parsed ``j.releases`` map (no shuffle)."""
 
-    Higher-order functions work inside each document, so no shuffle is needed.
-    """
     def file_ts(f: Column) -> Column:
         return parse_utc_timestamp(
             F.coalesce(blank_to_null(f["upload_time_iso_8601"]), blank_to_null(f["upload_time"]))
         )
 
-    d = _pypi_parsed(latest).select(
-        "package_name",
-        F.col("j.info.version").alias("v"),
-        F.transform_values(
-            "j.releases", lambda k, files: F.filter(F.transform(files, file_ts), lambda t: t.isNotNull())
-        ).alias("times"),
+    times = F.transform_values(
+        "j.releases", lambda k, files: F.filter(F.transform(files, file_ts), lambda t: t.isNotNull())
     )
     version_first = F.map_values(
-        F.map_filter(F.transform_values("times", lambda k, ts: F.array_min(ts)), lambda k, t: t.isNotNull())
+        F.map_filter(F.transform_values(times, lambda k, ts: F.array_min(ts)), lambda k, t: t.isNotNull())
     )
-    latest_files = F.try_element_at(F.col("times"), F.col("v"))
-    latest_ts = F.coalesce(F.array_max(latest_files), F.array_max(version_first))
-    return d.select(
-        "package_name",
+    latest_ts = F.coalesce(F.array_max(F.try_element_at(times, F.col("j.info.version"))), F.array_max(version_first))
+    return [
         F.to_date(F.array_min(version_first)).alias("first_release_date"),
         F.to_date(latest_ts).alias("latest_release_date"),
-    )
+    ]
 
 
-def pypi_package_extract(latest: DataFrame) -> DataFrame:
-    """One package record per ok, parsable PyPI project document."""
-    d = _pypi_parsed(latest)
+def pypi_release_dates(latest: DataFrame) -> DataFrame:
+    """First and latest release dates from a PyPI document's release files.
+
+    A file's time is its ISO upload time, else its plain upload time (UTC); a
+    version's date is its earliest file.  The latest release is the newest
+    file of ``info.version``, else the greatest version date.
+    """
+    return _pypi_parsed(latest).select("package_name", *_release_date_columns())
+
+
+def _pypi_package_columns() -> list[Column]:
     urls = F.col("j.info.project_urls")
     keyed = [
         F.when(F.lower(F.try_element_at(urls, F.lit(k))).contains("github.com"), F.try_element_at(urls, F.lit(k)))
@@ -131,8 +131,7 @@ def pypi_package_extract(latest: DataFrame) -> DataFrame:
     ]
     first_in_order = F.get(F.map_values(urls), 0)
     repo = F.coalesce(*keyed, first_in_order, F.col("j.info.home_page"))
-    return d.select(
-        "package_name",
+    return [
         F.col("j.info.version").alias("latest_version"),
         F.col("j.info.home_page").alias("homepage_url"),
         repo.alias("repository_url_raw"),
@@ -140,7 +139,17 @@ def pypi_package_extract(latest: DataFrame) -> DataFrame:
         F.coalesce(
             F.exists("j.info.classifiers", lambda c: c.contains("Development Status :: 7")), F.lit(False)
         ).alias("is_deprecated"),
-    )
+    ]
+
+
+def pypi_package_extract(latest: DataFrame) -> DataFrame:
+    """One package record per ok, parsable PyPI project document."""
+    return _pypi_parsed(latest).select("package_name", *_pypi_package_columns())
+
+
+def pypi_records(latest: DataFrame) -> DataFrame:
+    """Package record and release dates from one parse of each PyPI document."""
+    return _pypi_parsed(latest).select("package_name", *_pypi_package_columns(), *_release_date_columns())
 
 
 def _latest_per_canonical(df: DataFrame) -> DataFrame:
@@ -178,12 +187,12 @@ def repo_extract(latest: DataFrame) -> DataFrame:
 
 def scorecard_extract(latest: DataFrame) -> DataFrame:
     """One posture record per repository; a not-found response keeps a row with no score."""
-    d = latest.where(F.col("source_name") == "openssf_scorecard").select(
+    d = with_status(latest).where(F.col("source_name") == "openssf_scorecard").select(
         canonical_repo_url("target").alias("repo_url"),
         "fetch_id",
         "fetched_at",
         "outcome",
-        payload_status().alias("status"),
+        "status",
         "payload",
     )
     d = d.where((F.col("status") == "parsed") | (F.col("outcome") == "missing"))
@@ -214,10 +223,10 @@ def repo_url_canonicalize(npm: DataFrame, pypi: DataFrame) -> DataFrame:
 def pypi_scaled_downloads(latest: DataFrame, factor: int = 3) -> DataFrame:
     """90-day PyPI downloads as ``factor`` x last month; missing gives 0, failure gives NULL."""
     targets = latest.where(F.col("source_name") == "pypi_registry").select(F.col("target").alias("package_name"))
-    dl = latest.where(F.col("source_name") == "pypi_downloads").select(
+    dl = with_status(latest).where(F.col("source_name") == "pypi_downloads").select(
         F.col("target").alias("package_name"),
         "outcome",
-        payload_status().alias("status"),
+        "status",
         F.get_json_object("payload", "$.data.last_month").alias("last_month"),
     )
     value = (

@@ -17,8 +17,7 @@ from fraglens.functions import (
 )
 from fraglens.operators.extract import (
     npm_package_extract,
-    pypi_package_extract,
-    pypi_release_dates,
+    pypi_records,
     pypi_scaled_downloads,
     trailing_npm_downloads,
 )
@@ -69,8 +68,7 @@ def registry_staging(latest: DataFrame, daily_downloads: DataFrame, snapshot_wee
         "publisher",
         "downloads_90d",
     )
-    pypi = pypi_package_extract(latest).join(pypi_release_dates(latest), "package_name", "left")
-    pypi = pypi.join(pypi_scaled_downloads(latest, pypi_factor), "package_name", "left")
+    pypi = pypi_records(latest).join(pypi_scaled_downloads(latest, pypi_factor), "package_name", "left")
     pypi_rows = pypi.select(
         F.lit("pypi").alias("ecosystem"),
         F.col("package_name").alias("raw_name"),

@@ -7,7 +7,7 @@ WITH latest AS (
 ), docs AS (
     SELECT CAST(payload AS JSON) AS j FROM latest
     WHERE source_name = 'download_ranking' AND target = 'pypi' AND outcome = 'ok' AND payload IS NOT NULL
-      AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 )
 SELECT CAST(e.pos AS INTEGER) AS position, e.r ->> 'project' AS name, CAST(NULL AS BIGINT) AS dependent_count
 FROM docs, LATERAL (

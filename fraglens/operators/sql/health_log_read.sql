@@ -1,7 +1,7 @@
 -- Trusted telemetry lines of week 2026-04-20: complete JSON objects with known keys and a known status.
 WITH w AS (
     SELECT seq, line FROM health_log
-    WHERE week = DATE '2026-04-20' AND trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+    WHERE week = DATE '2026-04-20' AND trim(line) <> '' AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT'
 ), k AS (
     SELECT seq, CAST(line AS JSON) AS j FROM w
     WHERE list_bool_and(list_transform(json_keys(line), lambda k: k IN (

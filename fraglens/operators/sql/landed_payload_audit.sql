@@ -7,7 +7,7 @@ WITH latest AS (
 )
 SELECT l.fetch_id, l.source_name, l.target, l.outcome,
        CASE WHEN l.outcome IS DISTINCT FROM 'ok' OR l.payload IS NULL OR trim(l.payload) = '' THEN 'empty'
-            WHEN NOT json_valid(l.payload) OR json_type(l.payload) <> 'OBJECT' THEN 'malformed'
+            WHEN (CASE WHEN json_valid(l.payload) THEN json_type(l.payload) END) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
             ELSE 'parsed' END AS status,
        latest.fetch_id IS NOT NULL AS is_latest
 FROM landed_payloads l LEFT JOIN latest USING (fetch_id)

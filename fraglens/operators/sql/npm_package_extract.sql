@@ -8,7 +8,7 @@ WITH latest AS (
     SELECT target AS package_name, CAST(payload AS JSON) AS j
     FROM latest
     WHERE source_name = 'npm_registry' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
-      AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), v AS (
     SELECT package_name, j,
            coalesce(nullif(j ->> '$."dist-tags".latest', ''), list_max(json_keys(j, '$.versions'))) AS latest_version

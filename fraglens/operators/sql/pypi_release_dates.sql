@@ -8,7 +8,7 @@ WITH latest AS (
     SELECT target AS package_name, CAST(payload AS JSON) AS j
     FROM latest
     WHERE source_name = 'pypi_registry' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
-      AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), files AS (
     SELECT d.package_name, d.j ->> '$.info.version' AS info_version, k.version,
            TRY_CAST(coalesce(nullif(trim(f.value ->> 'upload_time_iso_8601'), ''), nullif(trim(f.value ->> 'upload_time'), ''))

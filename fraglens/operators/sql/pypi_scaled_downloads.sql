@@ -7,7 +7,7 @@ WITH latest AS (
 ), dl AS (
     SELECT target,
            CASE WHEN outcome = 'missing' THEN 0
-                WHEN outcome = 'ok' AND payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+                WHEN outcome = 'ok' AND payload IS NOT NULL AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
                 THEN 3 * TRY_CAST(json_extract_string(payload, '$.data.last_month') AS BIGINT) END AS downloads_90d
     FROM latest WHERE source_name = 'pypi_downloads'
 )

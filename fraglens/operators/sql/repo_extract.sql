@@ -13,7 +13,7 @@ WITH latest AS (
            fetched_at, fetch_id, CAST(payload AS JSON) AS j
     FROM latest
     WHERE source_name = 'github_repos' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
-      AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), one AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY repo_url ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM docs

@@ -7,7 +7,7 @@ WITH latest AS (
 ), tracked AS (
     SELECT target AS package_name FROM latest
     WHERE source_name = 'npm_registry' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
-      AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), per_day AS (
     SELECT package_name, day, max(downloads) AS downloads FROM daily_downloads
     WHERE day >= DATE '2026-04-20' - INTERVAL 90 DAY AND day < DATE '2026-04-20'

@@ -7,7 +7,7 @@ WITH latest AS (
 ), docs AS (
     SELECT target AS ecosystem, CAST(payload AS JSON) AS j FROM latest
     WHERE source_name = 'universe_list' AND target IN ('npm', 'pypi') AND outcome = 'ok' AND payload IS NOT NULL
-      AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), entries AS (
     SELECT ecosystem, e.pos, e.entry
     FROM docs, LATERAL (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions import normalize_package_name
-from fraglens.sources.payloads import payload_status
+from fraglens.sources.payloads import with_status
 
 ECOSYSTEM_SYSTEMS = {"npm": "NPM", "pypi": "PYPI"}
 
@@ -68,10 +68,8 @@ def universe_list_read(latest: DataFrame, ecosystem: str, limit: int = 100) -> D
     """
     if limit <= 0:
         raise ValueError("limit must be positive")
-    doc = latest.where(
-        (F.col("source_name") == "universe_list")
-        & (F.col("target") == ecosystem)
-        & (payload_status() == "parsed")
+    doc = with_status(latest).where(
+        (F.col("source_name") == "universe_list") & (F.col("target") == ecosystem) & (F.col("status") == "parsed")
     )
     entries = doc.select(
         F.posexplode(F.from_json("payload", "packages array<string>")["packages"]).alias("pos", "entry")
@@ -95,10 +93,8 @@ def download_rank_universe(latest: DataFrame, n: int = 100) -> DataFrame:
     """First ``n`` PyPI names from the published download ranking, in rank order."""
     if n <= 0:
         raise ValueError("n must be positive")
-    doc = latest.where(
-        (F.col("source_name") == "download_ranking")
-        & (F.col("target") == "pypi")
-        & (payload_status() == "parsed")
+    doc = with_status(latest).where(
+        (F.col("source_name") == "download_ranking") & (F.col("target") == "pypi") & (F.col("status") == "parsed")
     )
     rows = doc.select(
         F.posexplode(F.from_json("payload", "rows array<struct<project: string>>")["rows"]).alias("pos", "r")

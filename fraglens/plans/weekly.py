@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
 from fraglens.operators import activity, checks, extract, health, marts, registry, scoring, universe
 from fraglens.plans.storage import RunStore
-from fraglens.sources.payloads import latest_fetch_per_target
+from fraglens.sources.payloads import latest_fetch_per_target, payload_status
 from fraglens.sources.tables import Tables
 
 
@@ -34,7 +34,9 @@ class WeeklyJob:
     # -- landed payloads -------------------------------------------------
     @cached_property
     def latest(self) -> DataFrame:
-        return self._keep(latest_fetch_per_target(self.t.landed_payloads), "latest")
+        # the payload status is computed once here, so extractors do not validate JSON again
+        latest = latest_fetch_per_target(self.t.landed_payloads).withColumn("status", payload_status())
+        return self._keep(latest, "latest")
 
     @cached_property
     def npm_packages(self) -> DataFrame:
@@ -118,14 +120,14 @@ class WeeklyJob:
 
     @cached_property
     def vulns(self) -> DataFrame:
-        return self._keep(activity.vulnerability_rollup(self.registry, self.t.package_advisories, self.t.advisories), "vulns")
+        return activity.vulnerability_rollup(self.registry, self.t.package_advisories, self.t.advisories)
 
     # -- health -------------------------------------------------------------
     @cached_property
     def source_health(self) -> DataFrame:
-        return self._keep(health.source_health_run(
+        return health.source_health_run(
             self.t.ingest_outcomes, self.cfg.snapshot_week, self.cfg.min_usable_ratio, self.cfg.expected_sources
-        ), "source_health")
+        )
 
     @cached_property
     def health_rollup(self) -> DataFrame:
@@ -162,7 +164,7 @@ class WeeklyJob:
 
     @cached_property
     def fragility(self) -> DataFrame:
-        return self._keep(scoring.fragility_signals(self.registry, self.rollup, self.scorecards, self.cfg), "fragility")
+        return scoring.fragility_signals(self.registry, self.rollup, self.scorecards, self.cfg)
 
     @cached_property
     def tiers(self) -> DataFrame:
@@ -176,11 +178,14 @@ class WeeklyJob:
 
     @cached_property
     def flags(self) -> DataFrame:
-        return self._keep(scoring.flag_decisions(self.registry, self.eligibility, self.tiers, self.importance, self.cfg), "flags")
+        return scoring.flag_decisions(self.registry, self.eligibility, self.tiers, self.importance, self.cfg)
 
     @cached_property
     def scores_unrounded(self) -> DataFrame:
-        return self._keep(scoring.package_scores_unrounded(self.tiers, self.ranks, self.importance, self.flags, self.cfg), "scores_unrounded")
+        return self._keep(
+            scoring.package_scores_unrounded(self.tiers, self.ranks, self.importance, self.flags, self.cfg),
+            "scores_unrounded",
+        )
 
     @cached_property
     def scores(self) -> DataFrame:

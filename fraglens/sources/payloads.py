@@ -71,6 +71,11 @@ def malformed_payloads(landed: DataFrame) -> DataFrame:
     )
 
 
+def with_status(latest: DataFrame) -> DataFrame:
+    """``latest`` with its payload status, computed here unless already present."""
+    return latest if "status" in latest.columns else latest.withColumn("status", payload_status())
+
+
 def latest_parsed(latest: DataFrame, source_name: str) -> DataFrame:
     """Latest fetches of one source whose payload is an ok, parsable JSON object."""
-    return latest.where((F.col("source_name") == source_name) & (payload_status() == "parsed"))
+    return with_status(latest).where((F.col("source_name") == source_name) & (F.col("status") == "parsed"))
