@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
-from fraglens.operators import checks
+from fraglens.plans.export_contracts import CONTRACTS, check_document, check_nested_signals
 from fraglens.plans.storage import shared_folder
 from fraglens.plans.weekly import WeeklyJob
 from fraglens.sources import sinks
@@ -149,31 +149,15 @@ def score_history(spark: SparkSession, tables_dir: str, weeks: int = 2,
 
 
 def export_contract_check(job: WeeklyJob) -> DataFrame:
-    """The published documents against their declared contracts."""
-    tiers = ["Critical", "High", "Elevated", "Watch", "Stable", "Unrated"]
-    conf = ["low", "medium", "high"]
-    board = job.leaderboard
-    details = job.details
-    meta = job.metadata
-    results = [
-        checks.check_export_contract(board, "leaderboard", board.schema,
-                                     {"severity_tier": tiers, "confidence": conf},
-                                     ["ecosystem", "package_name", "slug", "severity_tier", "confidence", "flagged"],
-                                     ["rank_within_ecosystem", "signals_above_threshold"]),
-        checks.check_export_contract(details, "package_details", details.schema,
-                                     {"severity_tier": tiers, "confidence": conf, "mapping.bucket": ["low", "medium", "high"]},
-                                     ["ecosystem", "package_name", "slug", "registry_url", "mapping", "signals"],
-                                     ["mapping.points"]),
-        checks.check_export_contract(meta, "snapshot_metadata", meta.schema, {}, ["ecosystem", "snapshot_week"],
-                                     ["package_count"]),
-    ]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    sig = details.select(F.explode("signals").alias("s")).select("s.*")
-    out = out.unionByName(checks._checks(sig, "package_details.signals", [
-        ("required:signal_name", F.col("signal_name").isNull()),
-        ("range:contribution", (F.col("contribution") < 0) | (F.col("contribution") > 100)),
-        ("required:evidence", F.col("evidence").isNull()),
-    ]))
+    """Every published document against its declared contract."""
+    docs = {
+        "leaderboard": job.leaderboard,
+        "package_details": job.details,
+        "snapshot_metadata": job.metadata,
+        "coverage": job.coverage,
+        "source_health": job.source_health,
+    }
+    out = check_nested_signals(job.details)
+    for contract in CONTRACTS:
+        out = out.unionByName(check_document(docs[contract.name], contract))
     return out
