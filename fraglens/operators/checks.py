@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraglens.config import TIER_ORDER
+
 KEY = ["ecosystem", "package_name"]
 CHECK_SCHEMA = "table_name string, check_name string, violations bigint"
 
@@ -191,3 +193,38 @@ def publish_gate(check_results: list[DataFrame], marts: dict[str, DataFrame], bl
                             F.lit(1).cast("long").alias("violations"))
         fails = b if fails is None else fails.unionByName(b)
     return fails
+
+
+def column_checks(marts: dict[str, DataFrame]) -> DataFrame:
+    """The declared column checks of the marts: not-null keys, unique keys, accepted values, signs."""
+    pk = marts["packages_current"]
+    sc = marts["package_scores"]
+    ev = marts["package_evidence"]
+    sh = marts["source_health"]
+    parts = [
+        check_not_null(pk, "packages_current", [*KEY, "slug", "snapshot_week", "is_eligible", "mapping_bucket"]),
+        check_unique(pk, "packages_current", KEY),
+        check_unique(pk, "packages_current", ["slug"]),
+        check_accepted_values(pk, "packages_current", "mapping_bucket", ["low", "medium", "high"]),
+        check_accepted_values(pk, "packages_current", "exclusion_reason",
+                              ["stub_types", "too_new", "archived_deprecated", "unmappable"]),
+        check_sign(pk, "packages_current", "mapping_points"),
+        check_sign(pk, "packages_current", "stars"),
+        check_not_null(sc, "package_scores", [*KEY, "severity_tier", "confidence", "flagged", "risk_score"]),
+        check_unique(sc, "package_scores", KEY),
+        check_accepted_values(sc, "package_scores", "severity_tier", list(TIER_ORDER)),
+        check_accepted_values(sc, "package_scores", "confidence", ["low", "medium", "high"]),
+        check_sign(sc, "package_scores", "importance_rank_within_ecosystem", strict=True),
+        check_sign(sc, "package_scores", "signals_above_threshold"),
+        check_not_null(ev, "package_evidence", [*KEY, "signal_name", "evidence"]),
+        check_unique(ev, "package_evidence", [*KEY, "signal_name"]),
+        check_not_null(sh, "source_health", ["source_name", "status", "stale", "failure_count"]),
+        check_unique(sh, "source_health", ["source_name"]),
+        check_accepted_values(sh, "source_health", "status", ["ok", "degraded", "failed"]),
+        check_sign(sh, "source_health", "failure_count"),
+        check_sign(sh, "source_health", "row_count"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

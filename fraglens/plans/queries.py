@@ -448,5 +448,14 @@ def export_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.export_contract_check(_job(spark, tables_dir))
 
 
+def column_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Not-null, unique, accepted-value and sign checks over the stored marts."""
+    j = _job(spark, tables_dir)
+    return checks.column_checks({
+        "packages_current": j.packages, "package_scores": j.scores_unrounded, "package_evidence": j.evidence,
+        "source_health": j.source_health,
+    })
+
+
 def publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _job(spark, tables_dir).gate

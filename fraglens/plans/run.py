@@ -109,6 +109,7 @@ def weekly_scoring_run(spark: SparkSession, tables_dir: str, cfg: ScoringConfig
     job = WeeklyJob(spark, tables_dir, cfg)
     root = output_root(spark, tables_dir)
     stored = store_marts(job, root)
+    sinks.write_universe(job.universe, f"{root}/universe", dt.datetime.combine(cfg.snapshot_week, dt.time()))
     gate = job.gate
     sinks.write_snapshot(gate.select(F.lit(cfg.snapshot_week).cast("date").alias("snapshot_week"), "*"),
                          f"{root}/marts/publish_gate", ["failure"])
