@@ -62,29 +62,49 @@ def commit_identities(commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_window(snapshot_week: dt.date, days: int = 365) -> Column:
+    """Commits whose effective time (authored, else committed) falls in [T-days, T).
+
+    Written on the raw columns, without ``coalesce``, so that Parquet can
+    skip row groups outside the window.
+    """
+    return _window("authored_at", snapshot_week, days) | (
+        F.col("authored_at").isNull() & _window("committed_at", snapshot_week, days)
+    )
+
+
 def commit_activity(
-    identities: DataFrame, snapshot_week: dt.date, days: int = 365, cap: int | None = None
+    commits: DataFrame, snapshot_week: dt.date, days: int = 365, cap: int | None = None
 ) -> DataFrame:
     """Per repository: last-year commit count, distinct authors, top author's share and last commit date.
 
-    Two-level aggregation: (repository, author) counts first, then per
-    repository.  Repositories whose commits all fall outside the window keep
-    a row with 0, 0, NULL, NULL.
+    Only commits inside the window are read in full (the window reaches the
+    scan); the repository list comes from the URL column alone.  Two-level
+    aggregation: (repository, author) counts first, then per repository.
+    Repositories whose commits all fall outside the window keep a row with
+    0, 0, NULL, NULL.
     """
-    in_win = _window("commit_at", snapshot_week, days)
-    per_author = identities.groupBy("repo_url", "author_key").agg(
-        F.count_if(in_win).alias("n"),
-        F.max(F.when(in_win, F.col("commit_at"))).alias("last_at"),
+    ids = commit_identities(commits.where(commit_window(snapshot_week, days)))
+    per_author = ids.groupBy("repo_url", "author_key").agg(
+        F.count(F.lit(1)).alias("n"), F.max("commit_at").alias("last_at")
     )
     per_repo = per_author.groupBy("repo_url").agg(
         F.sum("n").alias("commits"),
-        F.count_if((F.col("n") > 0) & F.col("author_key").isNotNull()).alias("authors"),
-        F.max(F.when(F.col("author_key").isNotNull() & (F.col("n") > 0), F.col("n"))).alias("top"),
+        F.count("author_key").alias("authors"),
+        F.max(F.when(F.col("author_key").isNotNull(), F.col("n"))).alias("top"),
         F.max("last_at").alias("last_at"),
     )
+    repos = commits.select(_repo_key().alias("repo_url")).distinct()
+    df = repos.join(per_repo, "repo_url", "left").select(
+        "repo_url",
+        "last_at",
+        F.coalesce("commits", F.lit(0)).alias("commits"),
+        F.coalesce("authors", F.lit(0)).alias("authors"),
+        "top",
+    )
     share = F.when(F.col("commits") > 0, F.round(F.col("top") / F.col("commits"), 4))
     capped = F.lit(False) if cap is None else F.col("commits") >= F.lit(cap)
-    return per_repo.select(
+    return df.select(
         "repo_url",
         F.to_date("last_at").alias("last_commit_date"),
         F.when(capped, F.lit(cap).cast("long")).otherwise(F.col("commits")).cast("long").alias("commits_last_365d"),

@@ -88,7 +88,7 @@ class WeeklyJob:
     @cached_property
     def commit_activity(self) -> DataFrame:
         return activity.commit_activity(
-            self.commit_identities, self.cfg.snapshot_week, self.cfg.commit_days, self.cfg.commit_cap
+            self.t.commit_log, self.cfg.snapshot_week, self.cfg.commit_days, self.cfg.commit_cap
         )
 
     @cached_property

@@ -82,10 +82,10 @@ def test_commit_activity_cap_and_shares(spark):
         ("https://github.com/o/old", "x", "bob", None, None, TS - dt.timedelta(days=400), None, "m"),
         ("https://github.com/o/r", "late", "carol", None, None, TS, None, "m"),
     ]
-    ids = activity.commit_identities(_commits(spark, rows))
-    capped = {r.repo_url: r for r in activity.commit_activity(ids, T, 365, cap=400).collect()}
+    log = _commits(spark, rows)
+    capped = {r.repo_url: r for r in activity.commit_activity(log, T, 365, cap=400).collect()}
     assert capped["https://github.com/o/capped"][2:] == (400, 0, None)
-    got = {r.repo_url: r for r in activity.commit_activity(ids, T).collect()}
+    got = {r.repo_url: r for r in activity.commit_activity(log, T).collect()}
     r = got["https://github.com/o/r"]
     assert (r.commits_last_365d, r.unique_contributors_last_365d, r.top_contributor_share_365d) == (3, 1, 0.6667)
     old = got["https://github.com/o/old"]
