@@ -14,4 +14,10 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The SQL of one query; a file starting with ``-- on: <file>`` is placed after that shared CTE file."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    first, _, rest = text.partition("\n")
+    if first.startswith("-- on: "):
+        base = resources.files(__name__).joinpath(first[len("-- on: "):].strip() + ".sql").read_text()
+        return base.rstrip() + "\n" + rest
+    return text
