@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraglens.operators.ranking import global_row_number
+
 KEY = ["ecosystem", "package_name"]
 
 
@@ -45,9 +47,10 @@ def near_misses(scores: DataFrame, flags: DataFrame, fragility_floor: float = 40
         ~F.col("flagged")
         & (F.col("severity_tier").isin("Elevated", "High", "Critical") | (F.col("fragility_score") >= fragility_floor))
     ).join(flags.select(*KEY, F.col("flag_reason").alias("reason")), KEY, "left")
-    order = [F.col("importance_score").desc(), F.col("risk_score").desc(), F.col("package_name").asc()]
-    return s.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("row_order"),
+    order = [F.col("importance_score").desc(), F.col("risk_score").desc(), F.col("package_name").asc(),
+             F.col("ecosystem").asc()]
+    return global_row_number(s, order, "row_order").select(
+        "row_order",
         *KEY,
         F.round("importance_score", 1).alias("importance_score"),
         F.round("fragility_score", 1).alias("fragility_score"),

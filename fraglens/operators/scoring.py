@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import MAPPING_RULES, MONOREPO_NOTE, SIGNAL_ORDER, TIER_ORDER, ScoringConfig
 from fraglens.functions import date_lit, ordinal, ramp
+from fraglens.operators.ranking import count_below_within, row_number_within
 
 KEY = ["ecosystem", "package_name"]
 
@@ -124,23 +125,18 @@ def importance_inputs(registry: DataFrame, deps: DataFrame, vulns: DataFrame) ->
 def cohort_percentile(df: DataFrame, value: str, out: str, by: str = "ecosystem") -> DataFrame:
     """Percentile (rank - 1) / (n - 1) x 100 within ``by`` over non-NULL values; ties share the lowest rank.
 
-    Rows are first counted per (cohort, value); a running count over the
-    sorted distinct values gives the number of rows below each value, which
-    joins back on (cohort, value).  Only distinct values are sorted, and the
-    per-value counts are combined map-side.  A lone value scores 0; NULL
-    stays NULL.
+    Rows are first counted per (cohort, value), so ties collapse and the
+    counts combine map-side.  The number of rows below each value comes from
+    a running count over the globally sorted distinct values (see
+    ``ranking``), so a large cohort is not sorted in one task.  The ranks
+    join back on (cohort, value).  A lone value scores 0; NULL stays NULL.
     """
     vc = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
-    below = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    vc = vc.select(
-        by,
-        value,
-        F.coalesce(F.sum("_c").over(below), F.lit(0)).alias("_below"),
-        F.sum("_c").over(Window.partitionBy(by)).alias("_n"),
-    )
+    vc = count_below_within(vc, [by], value, "_c")
+    n = vc.groupBy(by).agg(F.sum("_c").alias("_n"))
+    vc = vc.join(n, by)
     pct = F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1) * F.lit(100.0)).otherwise(F.lit(0.0))
-    vc = vc.select(by, value, pct.alias(out))
-    return df.join(vc, [by, value], "left")
+    return df.join(vc.select(by, value, pct.alias(out)), [by, value], "left")
 
 
 def cohort_percentiles(inputs: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -184,14 +180,8 @@ def midrank_percentiles(registry: DataFrame, eligibility: DataFrame) -> DataFram
         .alias("x"),
     )
     vc = df.where(F.col("x").isNotNull()).groupBy("ecosystem", "x").agg(F.count(F.lit(1)).alias("_t"))
-    below = Window.partitionBy("ecosystem").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    vc = vc.select(
-        "ecosystem",
-        "x",
-        "_t",
-        F.coalesce(F.sum("_t").over(below), F.lit(0)).alias("_below"),
-        F.sum("_t").over(Window.partitionBy("ecosystem")).alias("_n"),
-    )
+    vc = count_below_within(vc, ["ecosystem"], "x", "_t")
+    vc = vc.join(vc.groupBy("ecosystem").agg(F.sum("_t").alias("_n")), "ecosystem")
     pct = F.when(F.col("_n") == 1, F.lit(100.0)).otherwise(
         F.round((F.col("_below") + (F.col("_t") - 1) / F.lit(2.0)) / (F.col("_n") - 1) * F.lit(100.0), 4)
     )
@@ -298,14 +288,20 @@ def risk_tiers(importance: DataFrame, fragility: DataFrame, mapping: DataFrame,
 
 
 def risk_rank(tiers: DataFrame) -> DataFrame:
-    """Row number per ecosystem by tier (Critical first), risk, importance, then name."""
-    w = Window.partitionBy("ecosystem").orderBy(
+    """Row number per ecosystem by tier (Critical first), risk, importance, then name.
+
+    Numbered over one global sort (see ``ranking``), so the largest
+    ecosystem is not ranked in a single task.
+    """
+    order = [
         ordinal("severity_tier", TIER_ORDER).asc_nulls_last(),
         F.col("risk_score").desc_nulls_last(),
         F.col("importance_score").desc_nulls_last(),
         F.col("package_name").asc(),
-    )
-    return tiers.select(*KEY, F.row_number().over(w).cast("int").alias("importance_rank_within_ecosystem"))
+    ]
+    ranked = row_number_within(tiers.select(*KEY, "severity_tier", "risk_score", "importance_score"), ["ecosystem"],
+                               order, "importance_rank_within_ecosystem")
+    return ranked.select(*KEY, "importance_rank_within_ecosystem")
 
 
 FLAG_REASONS = (
