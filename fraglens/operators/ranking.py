@@ -4,8 +4,14 @@ A window with no partition key, or with a very coarse one such as the
 ecosystem, sends every row of a group to one task.  These helpers number
 rows without that: the frame is range-partitioned and sorted once
 (``orderBy``), each partition numbers its own rows, and a table of
-per-partition row counts (one row per partition, so its size is bounded by
-the partition count) gives each partition its starting offset.
+per-partition totals (one row per partition, so its size is bounded by the
+partition count) gives each partition its starting offset.
+
+Per-group numbering subtracts the group's start, which comes from the same
+running sum applied to the small table of per-group totals.  Each helper
+reads its input a fixed small number of times, so chaining helpers keeps
+plans linear in size; callers should still hand them a stored or narrow
+frame.  Group keys must be non-NULL.
 """
 
 from __future__ import annotations
@@ -13,54 +19,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# one offset row per sort partition; above this many partitions the offsets are joined without a broadcast
+_MAX_BROADCAST_PARTITIONS = 100_000
+
 
-def _with_partition_offsets(df: DataFrame, order: list[Column], weight: Column) -> DataFrame:
-    """Adds ``_run`` (sum of ``weight`` over earlier rows in ``order``) and ``_w`` (the row's weight)."""
-    spark = df.sparkSession
+def _running_sum(df: DataFrame, order: list[Column], weight: Column) -> DataFrame:
+    """Adds ``_run``: the sum of ``weight`` over all rows before this one in ``order`` (a total order)."""
     parts = df.withColumn("_w", weight).orderBy(*order).withColumn("_pid", F.spark_partition_id())
     local = parts.withColumn(
-        "_local", F.coalesce(
+        "_local",
+        F.coalesce(
             F.sum("_w").over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
-        )
+        ),
     )
     totals = parts.groupBy("_pid").agg(F.sum("_w").alias("_total"))
+    # the offset table has one row per partition, so a single task sums it
     offsets = totals.select(
         "_pid",
         F.coalesce(
             F.sum("_total").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_off"),
     )
-    # one row per partition: the broadcast is bounded by the shuffle partition count
-    max_rows = int(spark.conf.get("spark.sql.shuffle.partitions")) * 64
-    offsets = F.broadcast(offsets) if max_rows < 1_000_000 else offsets
-    return local.join(offsets, "_pid").withColumn("_run", F.col("_local") + F.col("_off")).drop("_local", "_off")
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n_parts <= _MAX_BROADCAST_PARTITIONS:
+        offsets = F.broadcast(offsets)
+    return (
+        local.join(offsets, "_pid")
+        .withColumn("_run", F.col("_local") + F.col("_off"))
+        .drop("_local", "_off", "_pid", "_w")
+    )
 
 
-def global_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
-    """Row numbers 1..N in ``order`` (which must be a total order), computed without a single-task window."""
-    numbered = _with_partition_offsets(df, order, F.lit(1))
-    return numbered.withColumn(out, (F.col("_run") + 1).cast("int")).drop("_run", "_w", "_pid")
+def _group_starts(df: DataFrame, by: list[str], weight: Column) -> DataFrame:
+    """One row per group: ``_n`` (total weight) and ``_start`` (total weight of all earlier groups)."""
+    totals = df.groupBy(*by).agg(F.sum(weight).alias("_n"))
+    starts = _running_sum(totals, [F.col(b).asc() for b in by], F.col("_n"))
+    return starts.withColumnRenamed("_run", "_start")
 
 
 def row_number_within(df: DataFrame, by: list[str], order: list[Column], out: str) -> DataFrame:
-    """Row numbers 1..n within each ``by`` group, in ``order`` (a total order within the group).
-
-    The global number of a row minus the global number of its group's first
-    row; the per-group minimum is a combinable aggregation.
-    """
+    """Row numbers 1..n within each ``by`` group, in ``order`` (a total order within the group)."""
     full = [*[F.col(b).asc() for b in by], *order]
-    numbered = global_row_number(df, full, "_g")
-    starts = numbered.groupBy(*by).agg(F.min("_g").alias("_g0"))
-    return numbered.join(starts, by).withColumn(out, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop("_g", "_g0")
+    run = _running_sum(df, full, F.lit(1))
+    starts = _group_starts(df, by, F.lit(1)).drop("_n")
+    return run.join(starts, by).withColumn(out, (F.col("_run") - F.col("_start") + 1).cast("int")).drop(
+        "_run", "_start"
+    )
 
 
-def count_below_within(df: DataFrame, by: list[str], value: str, weight: str) -> DataFrame:
-    """For rows already unique per (``by``, ``value``): the total ``weight`` of rows with a smaller value in the group.
+def global_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Row numbers 1..N in ``order`` (a total order), computed without a single-task window."""
+    return _running_sum(df, order, F.lit(1)).withColumn(out, (F.col("_run") + 1).cast("int")).drop("_run")
 
-    Adds ``_below``; sorting runs over the whole frame in parallel instead of one task per group.
-    """
+
+def count_below_within(df: DataFrame, by: list[str], value: str, weight: str) -> DataFrame:
+    """For rows unique per (``by``, ``value``): adds ``_below``, the total ``weight`` of smaller values in the
+    group, and ``_n``, the group's total weight."""
     order = [*[F.col(b).asc() for b in by], F.col(value).asc()]
-    run = _with_partition_offsets(df, order, F.col(weight))
-    starts = run.groupBy(*by).agg(F.min("_run").alias("_start"))
-    return run.join(starts, by).withColumn("_below", F.col("_run") - F.col("_start")).drop("_run", "_start", "_w", "_pid")
+    run = _running_sum(df, order, F.col(weight))
+    starts = _group_starts(df, by, F.col(weight))
+    return run.join(starts, by).withColumn("_below", F.col("_run") - F.col("_start")).drop("_run", "_start")

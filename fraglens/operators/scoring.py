@@ -122,30 +122,42 @@ def importance_inputs(registry: DataFrame, deps: DataFrame, vulns: DataFrame) ->
     )
 
 
-def cohort_percentile(df: DataFrame, value: str, out: str, by: str = "ecosystem") -> DataFrame:
-    """Percentile (rank - 1) / (n - 1) x 100 within ``by`` over non-NULL values; ties share the lowest rank.
-
-    Rows are first counted per (cohort, value), so ties collapse and the
-    counts combine map-side.  The number of rows below each value comes from
-    a running count over the globally sorted distinct values (see
-    ``ranking``), so a large cohort is not sorted in one task.  The ranks
-    join back on (cohort, value).  A lone value scores 0; NULL stays NULL.
+def percentile_table(df: DataFrame, value: str, out: str, by: str = "ecosystem") -> DataFrame:
+    """(``by``, ``value``, ``out``): percentile (rank - 1) / (n - 1) x 100 of each non-NULL value in its cohort.
+
+    Ties share the lowest rank; a lone value scores 0.  Rows are first
+    counted per (cohort, value), so ties collapse and the counts combine
+    map-side.  The number of rows below each value comes from a running
+    count over the globally sorted distinct values (see ``ranking``), so a
+    large cohort is not sorted in one task.
     """
     vc = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
     vc = count_below_within(vc, [by], value, "_c")
-    n = vc.groupBy(by).agg(F.sum("_c").alias("_n"))
-    vc = vc.join(n, by)
     pct = F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1) * F.lit(100.0)).otherwise(F.lit(0.0))
-    return df.join(vc.select(by, value, pct.alias(out)), [by, value], "left")
+    return vc.select(by, value, pct.alias(out))
+
+
+def cohort_percentile(df: DataFrame, value: str, out: str, by: str = "ecosystem") -> DataFrame:
+    """``df`` with the percentile of ``value`` within ``by`` joined back on (cohort, value); NULL stays NULL."""
+    return df.join(percentile_table(df, value, out, by), [by, value], "left")
 
 
 def cohort_percentiles(inputs: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """Per-ecosystem percentiles of the three importance inputs among eligible packages."""
+    """Per-ecosystem percentiles of the three importance inputs among eligible packages.
+
+    Each percentile table is computed from the same eligible rows and joined
+    back once, so the three rankings run side by side.
+    """
     df = inputs.join(eligibility.where("is_eligible").select(*KEY), KEY, "left_semi")
-    df = cohort_percentile(df, "log_dependency_reach", "reach_percentile")
-    df = cohort_percentile(df, "log_download_volume", "downloads_percentile")
-    df = cohort_percentile(df, "log_security_exposure", "exposure_percentile")
-    return df.select(*KEY, "reach_percentile", "downloads_percentile", "exposure_percentile")
+    columns = [
+        ("log_dependency_reach", "reach_percentile"),
+        ("log_download_volume", "downloads_percentile"),
+        ("log_security_exposure", "exposure_percentile"),
+    ]
+    out = df
+    for value, name in columns:
+        out = out.join(percentile_table(df, value, name), ["ecosystem", value], "left")
+    return out.select(*KEY, "reach_percentile", "downloads_percentile", "exposure_percentile")
 
 
 def importance_scores(percentiles: DataFrame, cfg: ScoringConfig) -> DataFrame:
@@ -181,7 +193,6 @@ def midrank_percentiles(registry: DataFrame, eligibility: DataFrame) -> DataFram
     )
     vc = df.where(F.col("x").isNotNull()).groupBy("ecosystem", "x").agg(F.count(F.lit(1)).alias("_t"))
     vc = count_below_within(vc, ["ecosystem"], "x", "_t")
-    vc = vc.join(vc.groupBy("ecosystem").agg(F.sum("_t").alias("_n")), "ecosystem")
     pct = F.when(F.col("_n") == 1, F.lit(100.0)).otherwise(
         F.round((F.col("_below") + (F.col("_t") - 1) / F.lit(2.0)) / (F.col("_n") - 1) * F.lit(100.0), 4)
     )

@@ -152,11 +152,11 @@ class WeeklyJob:
 
     @cached_property
     def importance_inputs(self) -> DataFrame:
-        return scoring.importance_inputs(self.registry, self.deps, self.vulns)
+        return self._keep(scoring.importance_inputs(self.registry, self.deps, self.vulns), "importance_inputs")
 
     @cached_property
     def percentiles(self) -> DataFrame:
-        return scoring.cohort_percentiles(self.importance_inputs, self.eligibility)
+        return self._keep(scoring.cohort_percentiles(self.importance_inputs, self.eligibility), "percentiles")
 
     @cached_property
     def importance(self) -> DataFrame:
