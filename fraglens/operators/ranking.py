@@ -7,8 +7,8 @@ rows without that: the frame is range-partitioned and sorted once
 per-partition totals (one row per partition, so its size is bounded by the
 partition count) gives each partition its starting offset.
 
-Per-group numbering subtracts the group's start, which comes from the same
-running sum applied to the small table of per-group totals.  Each helper
+Per-group numbering subtracts the group's start, a running sum over the
+short table of per-group totals (one row per cohort).  Each helper
 reads its input a fixed small number of times, so chaining helpers keeps
 plans linear in size; callers should still hand them a stored or narrow
 frame.  Group keys must be non-NULL.
@@ -52,10 +52,15 @@ def _running_sum(df: DataFrame, order: list[Column], weight: Column) -> DataFram
 
 
 def _group_starts(df: DataFrame, by: list[str], weight: Column) -> DataFrame:
-    """One row per group: ``_n`` (total weight) and ``_start`` (total weight of all earlier groups)."""
+    """One row per group: ``_n`` (total weight) and ``_start`` (total weight of all earlier groups).
+
+    The totals are combined map-side down to one row per group; the groups
+    are cohorts (such as ecosystems), so one task sums that short table in
+    key order.
+    """
     totals = df.groupBy(*by).agg(F.sum(weight).alias("_n"))
-    starts = _running_sum(totals, [F.col(b).asc() for b in by], F.col("_n"))
-    return starts.withColumnRenamed("_run", "_start")
+    earlier = Window.orderBy(*[F.col(b).asc() for b in by]).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
 
 def row_number_within(df: DataFrame, by: list[str], order: list[Column], out: str) -> DataFrame:
