@@ -145,8 +145,9 @@ def cohort_percentile(df: DataFrame, value: str, out: str, by: str = "ecosystem"
 def cohort_percentiles(inputs: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Per-ecosystem percentiles of the three importance inputs among eligible packages.
 
-    Each percentile table is computed from the same eligible rows and joined
-    back once, so the three rankings run side by side.
+    The three inputs are stacked into one long table keyed by (ecosystem,
+    input), so a single sort ranks all of them; the percentiles pivot back to
+    one row per package with a grouped ``max`` per input.
     """
     df = inputs.join(eligibility.where("is_eligible").select(*KEY), KEY, "left_semi")
     columns = [
@@ -154,10 +155,16 @@ def cohort_percentiles(inputs: DataFrame, eligibility: DataFrame) -> DataFrame:
         ("log_download_volume", "downloads_percentile"),
         ("log_security_exposure", "exposure_percentile"),
     ]
-    out = df
-    for value, name in columns:
-        out = out.join(percentile_table(df, value, name), ["ecosystem", value], "left")
-    return out.select(*KEY, "reach_percentile", "downloads_percentile", "exposure_percentile")
+    stacked = df.select(
+        *KEY,
+        F.inline(F.array(*[F.struct(F.lit(name).alias("input"), F.col(value).alias("value")) for value, name in columns])),
+    )
+    ranked = stacked.select(F.concat_ws("/", "ecosystem", "input").alias("cohort"), *KEY, "input", "value")
+    pct = percentile_table(ranked, "value", "pct", by="cohort")
+    joined = ranked.join(pct, ["cohort", "value"], "left")
+    return joined.groupBy(*KEY).agg(
+        *[F.max(F.when(F.col("input") == name, F.col("pct"))).alias(name) for _, name in columns]
+    )
 
 
 def importance_scores(percentiles: DataFrame, cfg: ScoringConfig) -> DataFrame:
