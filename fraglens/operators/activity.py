@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.config import SEVERITY_RANK
@@ -24,6 +24,7 @@ from fraglens.functions import (
     ordinal,
     ts_lit,
 )
+from fraglens.operators.ranking import count_below_within
 
 
 def _repo_key(c: str = "repo_url") -> Column:
@@ -213,14 +214,14 @@ def first_maintainer_response(eligible: DataFrame, comments: DataFrame, snapshot
 def exact_median(df: DataFrame, key: list[str], value: str, out: str) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
 
-    Values are first counted per (key, value), so repeated values collapse;
-    a running count over the sorted distinct values then picks the middle
-    positions.  The sort spills to disk instead of holding a group's values
-    in memory.
+    Values are first counted per (key, value), so repeated values collapse
+    map-side.  The running count over the sorted distinct values comes from
+    one global sort (see ``ranking``), so a repository holding a large share
+    of all issues is spread over many tasks instead of sorted in one.  The
+    middle values are then picked with a combinable per-key ``min``.
     """
     vc = df.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vc = vc.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*key)))
+    vc = count_below_within(vc, key, value, "_c", many_groups=True).withColumn("_cum", F.col("_below") + F.col("_c"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     return vc.groupBy(*key).agg(

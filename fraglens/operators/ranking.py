@@ -11,7 +11,7 @@ Per-group numbering subtracts the group's start, a running sum over the
 short table of per-group totals (one row per cohort).  Each helper
 reads its input a fixed small number of times, so chaining helpers keeps
 plans linear in size; callers should still hand them a stored or narrow
-frame.  Group keys must be non-NULL.
+frame.  A NULL group key forms its own group.
 """
 
 from __future__ import annotations
@@ -51,24 +51,38 @@ def _running_sum(df: DataFrame, order: list[Column], weight: Column) -> DataFram
     )
 
 
-def _group_starts(df: DataFrame, by: list[str], weight: Column) -> DataFrame:
+def _group_starts(df: DataFrame, by: list[str], weight: Column, many_groups: bool = False) -> DataFrame:
     """One row per group: ``_n`` (total weight) and ``_start`` (total weight of all earlier groups).
 
-    The totals are combined map-side down to one row per group; the groups
-    are cohorts (such as ecosystems), so one task sums that short table in
-    key order.
+    The totals are combined map-side down to one row per group.  For cohorts
+    (such as ecosystems) one task sums that short table in key order; with
+    ``many_groups`` (such as one group per repository) the running sum over
+    the group table is itself distributed.
     """
     totals = df.groupBy(*by).agg(F.sum(weight).alias("_n"))
-    earlier = Window.orderBy(*[F.col(b).asc() for b in by]).rowsBetween(Window.unboundedPreceding, -1)
+    key_order = [F.col(b).asc() for b in by]
+    if many_groups:
+        return _running_sum(totals, key_order, F.col("_n")).withColumnRenamed("_run", "_start")
+    earlier = Window.orderBy(*key_order).rowsBetween(Window.unboundedPreceding, -1)
     return totals.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+    """Attaches each row's group columns, matching NULL keys to the NULL group."""
+    g = groups.select(*[F.col(b).alias(f"_g_{b}") for b in by], *[c for c in groups.columns if c not in by])
+    cond = None
+    for b in by:
+        c = F.col(b).eqNullSafe(F.col(f"_g_{b}"))
+        cond = c if cond is None else cond & c
+    return rows.join(g, cond).drop(*[f"_g_{b}" for b in by])
+
+
 def row_number_within(df: DataFrame, by: list[str], order: list[Column], out: str) -> DataFrame:
     """Row numbers 1..n within each ``by`` group, in ``order`` (a total order within the group)."""
     full = [*[F.col(b).asc() for b in by], *order]
     run = _running_sum(df, full, F.lit(1))
     starts = _group_starts(df, by, F.lit(1)).drop("_n")
-    return run.join(starts, by).withColumn(out, (F.col("_run") - F.col("_start") + 1).cast("int")).drop(
+    return _join_groups(run, starts, by).withColumn(out, (F.col("_run") - F.col("_start") + 1).cast("int")).drop(
         "_run", "_start"
     )
 
@@ -78,10 +92,10 @@ def global_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame
     return _running_sum(df, order, F.lit(1)).withColumn(out, (F.col("_run") + 1).cast("int")).drop("_run")
 
 
-def count_below_within(df: DataFrame, by: list[str], value: str, weight: str) -> DataFrame:
+def count_below_within(df: DataFrame, by: list[str], value: str, weight: str, many_groups: bool = False) -> DataFrame:
     """For rows unique per (``by``, ``value``): adds ``_below``, the total ``weight`` of smaller values in the
-    group, and ``_n``, the group's total weight."""
+    group, and ``_n``, the group's total weight.  ``many_groups`` as in ``_group_starts``."""
     order = [*[F.col(b).asc() for b in by], F.col(value).asc()]
     run = _running_sum(df, order, F.col(weight))
-    starts = _group_starts(df, by, F.col(weight))
-    return run.join(starts, by).withColumn("_below", F.col("_run") - F.col("_start")).drop("_run", "_start")
+    starts = _group_starts(df, by, F.col(weight), many_groups)
+    return _join_groups(run, starts, by).withColumn("_below", F.col("_run") - F.col("_start")).drop("_run", "_start")
