@@ -8,7 +8,8 @@ per-partition totals (one row per partition, so its size is bounded by the
 partition count) gives each partition its starting offset.
 
 Per-group numbering subtracts the group's start, a running sum over the
-short table of per-group totals (one row per cohort).  Each helper
+table of per-group totals: one task sums it for a few cohorts, and the
+same distributed running sum handles one group per repository.  Each helper
 reads its input a fixed small number of times, so chaining helpers keeps
 plans linear in size; callers should still hand them a stored or narrow
 frame.  A NULL group key forms its own group.
