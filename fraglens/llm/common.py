@@ -22,7 +22,13 @@ def store(spark: SparkSession) -> RunStore:
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks a narrow stored table for broadcast if a count shows that it fits, else leaves the join to shuffle."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't among ``ids`` (one column, id)."""
+    ids = small_side(store(docs.sparkSession).materialize(ids.distinct(), "rejected"))
+    return docs.join(ids, F.col("doc_id") == F.col("id"), "left_anti")
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

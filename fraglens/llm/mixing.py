@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraglens.llm.common import running_total, store, table
+from fraglens.llm.common import running_total, small_side, store, table
 
 #: Relative weights given to the sources in order of their names.
 WEIGHTS = (3, 1, 2)
@@ -111,6 +111,18 @@ def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ), sized
 
 
+def repeat(docs: DataFrame) -> DataFrame:
+    """The documents as often as the mix takes them: once for each pass that takes at least half of one's words."""
+    pieces, sized = mix(docs)
+    times = (
+        pieces.groupBy("doc_id", "pass").agg(F.sum("n_words").alias("n_words")).join(sized.select("doc_id", "size"), "doc_id")
+        .where(2 * F.col("n_words") >= F.col("size")).groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").cast("int").alias("_times"))
+    )
+    times = small_side(store(docs.sparkSession).materialize(times, "times"))
+    rows = docs.join(times, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return rows.select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
     pieces, sized = mix(table(spark, tables_dir, "documents"))
