@@ -34,9 +34,14 @@ _KEPT_COUNTS = 1 << 21
 _BITS = ("bits0", "bits1", "bits2", "bits3")
 
 
-def _bitmap(grams: np.ndarray) -> np.ndarray:
-    """256 bits, each telling whether an odd number of the set's 5-grams falls on it."""
-    return np.packbits(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256) % 2 == 1).view(np.int64)
+#: Set size from which 256 bits are too few to tell sets apart, so that a wider bitmap is kept as well.
+_LARGE = 512
+
+
+def _bitmap(grams: np.ndarray, power: int = 8) -> np.ndarray:
+    """2 ** power bits, each telling whether an odd number of the set's 5-grams falls on it."""
+    at = (grams >> np.uint64(64 - power)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=1 << power) % 2 == 1).view(np.int64)
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -77,6 +82,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "key1": np.array([t[0] for t in total], np.uint64).view(np.int64),
                 "key2": np.array([t[1] for t in total], np.uint64).view(np.int64),
                 "shingle": pa.nulls(len(rows), pa.int64()),
+                "wide": pa.array([_bitmap(r, 12) if len(r) > _LARGE else None for r in rows], pa.list_(pa.int64())),
                 **dict(zip(_BITS, np.array([_bitmap(r) for r in rows]).reshape(-1, 4).T.copy())),
             })
             pending += rows
@@ -90,7 +96,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, counts = keys[counts > 1], counts[counts > 1]
     none = pa.nulls(len(keys), pa.int64())
     yield pa.record_batch({"doc_id": none, "n": counts, "key1": none, "key2": none, "shingle": keys.view(np.int64),
-                           **{b: none for b in _BITS}})
+                           "wide": pa.nulls(len(keys), pa.list_(pa.int64())), **{b: none for b in _BITS}})
 
 
 def _signatures(frequent: np.ndarray):
@@ -174,6 +180,21 @@ def _can_link(n: str, at: str, m: str, to: str):
     return 9 * most >= 4 * (F.col(n) + F.col(m))
 
 
+def _wide_bits_allow(pairs: DataFrame, survey: DataFrame) -> DataFrame:
+    """The pairs (a, b) that the wide bitmaps of large sets don't rule out."""
+    wide = survey.where("wide is not null").select("doc_id", "n", "wide").dropDuplicates(["doc_id"])
+    for side in ("a", "b"):
+        pairs = pairs.join(wide.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"wide_{side}")),
+                           side, "left")
+    differing = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    return pairs.where(F.coalesce(9 * differing <= F.col("n_a") + F.col("n_b"), F.lit(True))).select("a", "b")
+
+
+def _bits_allow(sizes):
+    """Whether sets of these sizes together can link, given that each differing bit takes a 5-gram only one has."""
+    return 9 * sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in _BITS), F.lit(0)) <= sizes
+
+
 def join(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the least doc_id reachable over links.
 
@@ -185,13 +206,13 @@ def join(docs: DataFrame) -> DataFrame:
     kept = store(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     survey = kept.materialize(
-        texts.mapInArrow(_survey, "doc_id long, n long, key1 long, key2 long, shingle long, "
+        texts.mapInArrow(_survey, "doc_id long, n long, key1 long, key2 long, shingle long, wide array<long>, "
                          + ", ".join(f"{b} long" for b in _BITS)), "survey")
     frequent = (
         survey.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
         .orderBy(F.desc("n"), "shingle").limit(FREQUENT_MOST).toPandas()
     )
-    known = survey.where("shingle is null").drop("shingle")
+    known = survey.where("shingle is null").drop("shingle", "wide")
     same = ["n", "key1", "key2"]
     nodes = kept.materialize(known.where("n > 0").groupBy(*same, *_BITS).agg(F.min("doc_id").alias("node")), "nodes")
     copies = known.drop(*_BITS).join(nodes, same, "left").where("node is null or node <> doc_id").select(F.col("doc_id").alias("id")).distinct()
@@ -205,9 +226,15 @@ def join(docs: DataFrame) -> DataFrame:
         .where("texts > 1").drop("texts"), "index")
     index = index.select("signature", "doc", "n", "at", F.col("pivot.doc").alias("to"), F.col("pivot.n").alias("m"),
                          F.col("pivot.at").alias("place"))
-    pairs = kept.materialize(
+    maps = nodes.select("node", F.col("n").alias("size"), *_BITS)
+    pairs = (
         index.where("doc <> to").where(_can_link("n", "at", "m", "place"))
-        .select(F.least("doc", "to").alias("a"), F.greatest("doc", "to").alias("b")).distinct(), "pairs")
+        .select(F.least("doc", "to").alias("a"), F.greatest("doc", "to").alias("b")).distinct()
+        .join(maps, F.col("a") == F.col("node")).drop("node")
+        .join(maps.select(*[F.col(c).alias(f"other_{c}") for c in maps.columns]), F.col("b") == F.col("other_node"))
+        .where(_bits_allow(F.col("size") + F.col("other_size"))).select("a", "b")
+    )
+    pairs = kept.materialize(_wide_bits_allow(pairs, survey), "pairs")
     links = kept.materialize(_verify(texts, pairs), "links")
     roots = kept.materialize(components(links), "roots")
 
@@ -217,16 +244,15 @@ def join(docs: DataFrame) -> DataFrame:
         .withColumn("split", F.min("part").over(group) < F.max("part").over(group)).where("split").drop("split")
     )
     named = kept.materialize(named.join(nodes.select(F.col("node").alias("doc"), *_BITS), "doc"), "open")
-    differing = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in _BITS), F.lit(0))
     other = named.select("signature", F.col("doc").alias("to"), F.col("n").alias("m"), F.col("at").alias("place"),
                          F.col("part").alias("other"), *[F.col(b).alias(f"other_{b}") for b in _BITS])
     rest = (
         named.join(other, "signature").where("part < other").where(_can_link("n", "at", "m", "place"))
-        .where(9 * differing <= F.col("n") + F.col("m"))
+        .where(_bits_allow(F.col("n") + F.col("m")))
         .select(F.least("doc", "to").alias("a"), F.greatest("doc", "to").alias("b")).distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    more = _verify(texts, kept.materialize(rest, "rest"))
+    more = _verify(texts, kept.materialize(_wide_bits_allow(rest, survey), "rest"))
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     classes = nodes.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("component_id"))
