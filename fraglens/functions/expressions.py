@@ -34,11 +34,6 @@ __all__ = [
     "is_maintainer",
 ]
 
-# Canonical repository reference: 'github.com', then '/' or ':', then
-# owner '/' repo of [a-z0-9_.-]; an optional '.git' and anything after the
-# repository name (path, query, fragment) are dropped.
-GITHUB_REPO_PATTERN = r"github\.com[/:]([a-z0-9_.-]+)/([a-z0-9_.-]+?)(\.git)?([/#?]|$)"
-
 MAINTAINER_ASSOCIATIONS = ("OWNER", "MEMBER", "COLLABORATOR")
 
 
@@ -74,13 +69,18 @@ def utc_date(c: Column | str) -> Column:
 
 
 def canonical_repo_url(c: Column | str) -> Column:
-    """Lower-case ``https://github.com/owner/repo`` or NULL for blanks and other hosts."""
-    text = F.concat(F.lower(F.trim(as_col(c))), F.lit("/"))
-    owner = F.regexp_extract(text, GITHUB_REPO_PATTERN, 1)
-    repo = F.regexp_extract(text, GITHUB_REPO_PATTERN, 2)
+    """Lower-case ``https://github.com/owner/repo`` or NULL for blanks, other hosts and names with other characters."""
+    host = "github.com"
+    text = F.lower(as_col(c))
+    after = F.substring(text, F.locate(host, text) + len(host), F.length(text))
+    path = F.split(F.trim(F.substring(after, F.lit(2), F.length(after))), "/")
+    owner = path[0]
+    repo = F.substring_index(F.substring_index(F.get(path, F.lit(1)), "?", 1), "#", 1)
+    repo = F.regexp_replace(repo, r"(\.git)+$", "")
+    named = [(n != "") & ~n.rlike("[^a-z0-9_.-]") for n in (owner, repo)]
     return F.when(
-        (F.trim(as_col(c)) != "") & (owner != "") & (repo != ""),
-        F.concat(F.lit("https://github.com/"), owner, F.lit("/"), repo),
+        (F.locate(host, text) > 0) & F.substring(after, 1, 1).isin("/", ":") & named[0] & named[1],
+        F.concat_ws("/", F.lit(f"https://{host}"), owner, repo),
     )
 
 

@@ -20,13 +20,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# one offset row per sort partition; above this many partitions the offsets are joined without a broadcast
-_MAX_BROADCAST_PARTITIONS = 100_000
+from fraglens.plans.storage import RunStore
 
 
 def _running_sum(df: DataFrame, order: list[Column], weight: Column) -> DataFrame:
     """Adds ``_run``: the sum of ``weight`` over all rows before this one in ``order`` (a total order)."""
-    parts = df.withColumn("_w", weight).orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    # Stored, because the partition ids must be the same for the rows and for the totals: planned twice, each sort
+    # would sample its own bounds.
+    parts = RunStore(df.sparkSession).materialize(
+        df.withColumn("_w", weight).orderBy(*order).withColumn("_pid", F.spark_partition_id()), "sorted"
+    )
     local = parts.withColumn(
         "_local",
         F.coalesce(
@@ -42,11 +45,8 @@ def _running_sum(df: DataFrame, order: list[Column], weight: Column) -> DataFram
             F.sum("_total").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_off"),
     )
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n_parts <= _MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     return (
-        local.join(offsets, "_pid")
+        local.join(F.broadcast(offsets), "_pid")  # one row per sort partition
         .withColumn("_run", F.col("_local") + F.col("_off"))
         .drop("_local", "_off", "_pid", "_w")
     )

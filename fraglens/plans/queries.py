@@ -270,7 +270,7 @@ def source_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stream's checkpoint and result live in the shared checkpoint folder,
     keyed by the input folder, so a rerun resumes where the last one stopped.
     """
-    base = shared_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = shared_folder(spark)
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     # The glob also picks up log files appended later next to the first one.
     log_files = f"{tables_dir.rstrip('/')}/health_log*.parquet"

@@ -36,9 +36,7 @@ STORED_MARTS = {
 
 
 def output_root(spark: SparkSession, tables_dir: str) -> str:
-    base = spark.conf.get("fraglens.output.dir", None) or (
-        (shared_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")) + "/fraglens-output"
-    )
+    base = spark.conf.get("fraglens.output.dir", None) or f"{shared_folder(spark)}/fraglens-output"
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{tag}"
 

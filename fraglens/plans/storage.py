@@ -5,25 +5,32 @@ are written once as Parquet under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``) and read back.  That cuts the lineage, so a lost
 executor costs a re-read instead of a recomputation of the whole job, keeps
 later plans small, and gives the planner real file sizes for its join
-choices.  Without a configured checkpoint folder the tables are persisted
-instead (memory and disk) and the plan keeps its lineage.
+choices.  Only a local session may leave the folder unset; it then gets a
+temporary one.  On a cluster the executors would each write to their own
+disk, so that is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, as configured on the session (None if unset)."""
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as configured on the session."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
-    return current.rstrip("/") if current else None
+    if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fraglens-"))
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 class RunStore:
@@ -31,14 +38,9 @@ class RunStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        base = root or shared_folder(spark)
-        self.folder = f"{base}/fraglens-run-{uuid.uuid4().hex}" if base else None
+        self.folder = f"{root or shared_folder(spark)}/fraglens-run-{uuid.uuid4().hex}"
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        if self.folder is None:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            df.count()
-            return df
         path = f"{self.folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

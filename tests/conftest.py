@@ -12,6 +12,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Spark's Python workers import the library too, wherever the tests are started
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
