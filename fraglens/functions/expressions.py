@@ -24,6 +24,7 @@ __all__ = [
     "ramp",
     "round_half_up",
     "truthy_json",
+    "truthy_variant",
     "date_lit",
     "ts_lit",
     "utc_date",
@@ -145,6 +146,13 @@ def truthy_json(c: Column | str) -> Column:
     )
 
 
+def truthy_variant(c: Column | str) -> Column:
+    """Truthiness of a JSON value that kept its type: any non-empty text is true, even 'false' or '0'."""
+    c = as_col(c)
+    text = c.cast("string")
+    return F.coalesce(F.when(F.schema_of_variant(c) == "STRING", text != "").otherwise(truthy_json(text)), F.lit(False))
+
+
 def ordinal(c: Column | str, values: Sequence[str]) -> Column:
     """Position of a value in ``values`` (0-based) or NULL when absent."""
     c = as_col(c)

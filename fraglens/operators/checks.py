@@ -145,27 +145,39 @@ def min_cohort_check(scores: DataFrame, required: tuple[str, ...] = ("npm", "pyp
     )
 
 
-def known_state_check(expected: DataFrame, scores: DataFrame, packages: DataFrame) -> DataFrame:
-    """Hand-listed packages must have their expected flag and eligibility state.
-
-    ``expected`` holds (ecosystem, package_name, expected_state,
-    expected_flagged); states are flagged, eligible_not_flagged or
-    excluded_<reason>.  An unscored package counts as not flagged.
+STATE_EXCLUSIONS = {
+    "excluded_unmappable": "unmappable",
+    "excluded_archived": "archived_deprecated",
+    "excluded_too_new": "too_new",
+    "excluded_stub_types": "stub_types",
+}
+
+
+def known_state_check(listed: DataFrame, scores: DataFrame, packages: DataFrame) -> DataFrame:
+    """Compare hand-listed packages with one week's flags and exclusions.
+
+    ``listed`` holds (ecosystem, package_name, expected_state,
+    expected_flagged).  An unscored package counts as not flagged; one that
+    ``packages`` lacks never agrees with its state.  States outside the known
+    ones agree with anything, and so does a NULL ``expected_flagged``.
+    Repeated rows of any input count once.
     """
-    p = packages.select(*KEY, "is_eligible", "exclusion_reason")
-    s = scores.select(*KEY, "flagged")
-    df = expected.join(p, KEY, "left").join(s, KEY, "left")
-    actual_flag = F.coalesce(F.col("flagged"), F.lit(False))
-    state = (
-        F.when(F.col("is_eligible").isNull(), F.lit("missing"))
-        .when(F.col("is_eligible") & actual_flag, F.lit("flagged"))
-        .when(F.col("is_eligible"), F.lit("eligible_not_flagged"))
-        .when(F.col("exclusion_reason") == "archived_deprecated", F.lit("excluded_archived"))
-        .otherwise(F.concat(F.lit("excluded_"), F.col("exclusion_reason")))
+    listed = listed.select(*KEY, "expected_state", "expected_flagged").dropDuplicates(KEY)
+    flags = scores.join(listed, KEY, "left_semi").groupBy(*KEY).agg(F.max("flagged").alias("flagged"))
+    states = packages.join(listed, KEY, "left_semi").groupBy(*KEY).agg(
+        F.max("exclusion_reason").alias("exclusion_reason"), F.lit(True).alias("present")
+    )
+    state, reason = F.col("expected_state"), F.col("exclusion_reason")
+    agrees = F.when(F.col("present").isNull(), F.lit(False)).when(
+        state.isin("flagged", "eligible_not_flagged"), reason.isNull()
     )
-    return df.select(
-        *KEY, "expected_state", state.alias("actual_state"), "expected_flagged", actual_flag.alias("actual_flagged"),
-        ((state != F.col("expected_state")) | (actual_flag != F.col("expected_flagged"))).alias("mismatch"),
+    for name, needed in STATE_EXCLUSIONS.items():
+        agrees = agrees.when(state == name, reason.eqNullSafe(needed))
+    actual = F.coalesce("flagged", F.lit(False))
+    return listed.join(flags, KEY, "left").join(states, KEY, "left").select(
+        *KEY, "expected_state", "expected_flagged", actual.alias("actual_flagged"), "exclusion_reason",
+        F.coalesce(F.col("expected_flagged") == actual, F.lit(True)).alias("flag_agrees"),
+        agrees.otherwise(F.lit(True)).alias("state_agrees"),
     )
 
 

@@ -19,14 +19,14 @@ from fraglens.functions import (
     canonical_repo_url,
     date_lit,
     parse_utc_timestamp,
-    truthy_json,
+    truthy_variant,
 )
 from fraglens.sources.payloads import latest_parsed, with_status
 
 NPM_SCHEMA = (
     "`dist-tags` map<string,string>, time map<string,string>, "
-    "versions map<string, struct<repository: string, homepage: string, author: string, deprecated: string>>, "
-    "repository string, homepage string, author string, deprecated string, "
+    "versions map<string, struct<repository: string, homepage: string, author: string, deprecated: variant>>, "
+    "repository string, homepage string, author string, deprecated variant, "
     "maintainers array<struct<name: string>>"
 )
 
@@ -82,7 +82,7 @@ def npm_package_extract(latest: DataFrame) -> DataFrame:
         _first_truthy(v["homepage"], F.col("j.homepage")).alias("homepage_url"),
         F.when(_is_object_text(repo), F.get_json_object(repo, "$.url")).alias("repository_url_raw"),
         publisher.alias("publisher"),
-        (truthy_json(v["deprecated"]) | truthy_json(F.col("j.deprecated"))).alias("is_deprecated"),
+        (truthy_variant(v["deprecated"]) | truthy_variant("j.deprecated")).alias("is_deprecated"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from fraglens.config import CRITICAL_SOURCES, EXPECTED_SOURCES
 from fraglens.functions import date_lit, parse_utc_timestamp
+from fraglens.sources.payloads import is_json_object
 
 HEALTH_KEYS = (
     "source_name", "status", "last_success_at", "stale", "failure_count", "note", "latency_ms", "row_count", "window",
@@ -121,9 +122,9 @@ def parse_health_lines(log: DataFrame) -> DataFrame:
     ok_keys = F.forall(keys, lambda k: k.isin(*HEALTH_KEYS))
     j = F.from_json("line", HEALTH_LINE_SCHEMA)
     parsed = log.where(F.trim("line") != "").select(
-        *[c for c in log.columns if c != "line"], keys.alias("_keys"), ok_keys.alias("_ok_keys"), j.alias("j")
+        *[c for c in log.columns if c != "line"], is_json_object("line").alias("_whole"), ok_keys.alias("_ok_keys"), j.alias("j")
     )
-    kept = parsed.where(F.col("_keys").isNotNull() & F.col("_ok_keys") & F.col("j.status").isin(*STATUSES))
+    kept = parsed.where(F.col("_whole") & F.col("_ok_keys") & F.col("j.status").isin(*STATUSES))
     return kept.select(
         *[c for c in log.columns if c != "line"],
         "j.source_name",

@@ -14,12 +14,12 @@ ECOSYSTEM_SYSTEMS = {"npm": "NPM", "pypi": "PYPI"}
 def latest_edge_snapshot(edges: DataFrame) -> DataFrame:
     """Edges dated on the UTC day of the newest snapshot.
 
-    The newest day is a scalar subquery; Spark evaluates it once and uses it
-    as a literal filter, which prunes date partitions when the edge table is
-    partitioned by day.
+    The start of that day is a scalar subquery that Spark evaluates once.  The
+    filter compares the raw column with it, so the Parquet scan can skip the
+    row groups of older snapshots.
     """
-    newest_day = edges.select(F.to_date(F.max("snapshot_at"))).scalar()
-    return edges.where(F.to_date("snapshot_at") == newest_day)
+    newest_day = edges.select(F.date_trunc("day", F.max("snapshot_at"))).scalar()
+    return edges.where(F.col("snapshot_at") >= newest_day)
 
 
 def _numbered_top(df: DataFrame, order_cols: list, n: int) -> DataFrame:
@@ -63,8 +63,8 @@ def universe_list_read(latest: DataFrame, ecosystem: str, limit: int = 100) -> D
     """The stored package list of one ecosystem: first ``limit`` entries, malformed ones dropped.
 
     An entry is a bare name or ``{name, dependent_count}``; a count that is
-    not an integer becomes NULL and objects without a name are dropped after
-    the cut.
+    not an integer becomes NULL.  Objects without a name and entries of any
+    other type are dropped after the cut.
     """
     if limit <= 0:
         raise ValueError("limit must be positive")
@@ -72,13 +72,15 @@ def universe_list_read(latest: DataFrame, ecosystem: str, limit: int = 100) -> D
         (F.col("source_name") == "universe_list") & (F.col("target") == ecosystem) & (F.col("status") == "parsed")
     )
     entries = doc.select(
-        F.posexplode(F.from_json("payload", "packages array<string>")["packages"]).alias("pos", "entry")
+        F.posexplode(F.from_json("payload", "packages array<variant>")["packages"]).alias("pos", "value")
     ).where(F.col("pos") < limit)
-    is_obj = F.coalesce(F.ltrim("entry").startswith("{"), F.lit(False))
+    kind = F.schema_of_variant("value")
+    entries = entries.select("pos", kind.alias("kind"), F.col("value").cast("string").alias("entry"))
+    is_obj = F.col("kind").startswith("OBJECT")
     obj = F.from_json("entry", "name string, dependent_count long")
     parsed = entries.select(
         "pos",
-        F.when(is_obj, obj["name"]).otherwise(F.col("entry")).alias("name"),
+        F.when(is_obj, obj["name"]).when(F.col("kind") == "STRING", F.col("entry")).alias("name"),
         F.when(is_obj, obj["dependent_count"]).alias("dependent_count"),
     ).where(F.col("name").isNotNull())
     return parsed.select(

@@ -2,12 +2,13 @@
 
 ``tables_dir`` is the folder holding the landed Parquet tables.  Every
 function builds a fresh ``WeeklyJob`` for the default configuration (anchor
-Monday 2026-04-20, methodology 0.5.0, live mode) and returns a lazy
-DataFrame with the published columns.
+Monday 2026-04-20, methodology 0.5.0, live mode) and returns a DataFrame with
+the published columns; tables that it shares with other steps are stored first.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG
 from fraglens.functions import iso_week_label
-from fraglens.operators import analysis, checks, extract, health, marts, registry, scoring, universe
+from fraglens.operators import analysis, checks, extract, health, impact, marts, registry, scoring, universe
 from fraglens.plans import run
 from fraglens.plans.storage import shared_folder
 from fraglens.plans.weekly import WeeklyJob
@@ -29,6 +30,12 @@ def _job(spark: SparkSession, tables_dir: str) -> WeeklyJob:
     return WeeklyJob(spark, tables_dir, DEFAULT_CONFIG)
 
 
+def _latest_of(spark: SparkSession, tables_dir: str, source_name: str) -> DataFrame:
+    """Latest fetches of one source; no other source's payloads are moved."""
+    landed = _job(spark, tables_dir).t.landed_payloads
+    return payloads.latest_fetch_per_target(landed.where(F.col("source_name") == source_name))
+
+
 # -- whole-job entry points ------------------------------------------------------
 
 def weekly_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,14 +158,12 @@ def top_direct_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def download_rank_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return universe.download_rank_universe(_job(spark, tables_dir).latest, 100)
+    return universe.download_rank_universe(_latest_of(spark, tables_dir, "download_ranking"), 100)
 
 
 def universe_list_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    j = _job(spark, tables_dir)
-    return universe.universe_list_read(j.latest, "npm", 100).unionByName(
-        universe.universe_list_read(j.latest, "pypi", 100)
-    )
+    latest = _latest_of(spark, tables_dir, "universe_list")
+    return universe.universe_list_read(latest, "npm", 100).unionByName(universe.universe_list_read(latest, "pypi", 100))
 
 
 def universe_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,3 +464,40 @@ def column_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _job(spark, tables_dir).gate
+
+
+# -- impact ------------------------------------------------------------------------
+
+def advisory_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _job(spark, tables_dir).t
+    return impact.advisory_reach(t.package_advisories, t.advisories, t.dependency_edges)
+
+
+def maintenance_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    j = _job(spark, tables_dir)
+    return impact.maintenance_depth(j.t.commit_log, j.registry, j.cfg.snapshot_week, j.cfg.commit_days)
+
+
+def unmapped_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packages excluded for a weak repository mapping, scored as if they were eligible."""
+    j = _job(spark, tables_dir)
+    wider = scoring.cohort_percentiles(j.importance_inputs, impact.with_unmappable(j.eligibility))
+    importance = scoring.importance_scores(j.store.materialize(wider, "wider_percentiles"), j.cfg)
+    return impact.unmapped_importance(j.packages, importance, j.importance_inputs, j.cfg.min_importance_percentile)
+
+
+def source_gap_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    j = _job(spark, tables_dir)
+    return impact.source_gap_impact(
+        j.t.ingest_outcomes, j.registry, j.importance, j.source_health, j.cfg.expected_sources, j.cfg.critical_sources
+    )
+
+
+def known_state_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The packages listed by hand a week before the anchor, against the stored tables of the anchor week."""
+    j = _job(spark, tables_dir)
+    week, scores, packages = F.col("snapshot_week"), j.t.stored_scores, j.t.stored_packages
+    listed = packages.where((week == j.cfg.snapshot_week - dt.timedelta(days=7)) & F.col("expected_state").isNotNull())
+    return checks.known_state_check(
+        listed, scores.where(week == j.cfg.snapshot_week), packages.where(week == j.cfg.snapshot_week)
+    )

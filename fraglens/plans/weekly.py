@@ -1,9 +1,8 @@
-"""The weekly job as one lazy plan over the landed tables.
+"""The weekly job over the landed tables.
 
-``WeeklyJob`` builds each intermediate table once per instance (as a lazy
-DataFrame), so every query that needs the staged registry or the repository
-roll-ups reuses the same logical plan; Spark's exchange reuse then shares the
-shuffles inside one action.  Nothing here triggers an action.
+``WeeklyJob`` builds each intermediate table once per instance.  Tables that
+several steps read (the registry, the roll-ups, the scores) are stored when
+first asked for, which runs Spark jobs; the others stay lazy.
 """
 
 from __future__ import annotations
@@ -70,7 +69,7 @@ class WeeklyJob:
 
     @cached_property
     def universe(self) -> DataFrame:
-        return self.universe_for("npm").unionByName(self.universe_for("pypi"))
+        return self._keep(self.universe_for("npm").unionByName(self.universe_for("pypi")), "universe")
 
     @cached_property
     def deps(self) -> DataFrame:

@@ -13,8 +13,16 @@ FETCH_COLUMNS = ("source_name", "target", "fetch_id", "fetched_at", "outcome", "
 
 
 def is_json_object(payload: str = "payload"):
-    """True when the text is one complete JSON object (truncated text is not)."""
-    return F.coalesce(F.json_object_keys(F.col(payload)).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON object and nothing else.
+
+    Spark's JSON functions stop reading after the first value.  Inside an
+    array and inside an object, any text after that value breaks at least one
+    of the two, so truncated text and trailing text are both found.
+    """
+    text = F.col(payload)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & whole, F.lit(False))
 
 
 def latest_fetch_per_target(landed: DataFrame) -> DataFrame:
@@ -48,7 +56,11 @@ def payload_status(outcome: str = "outcome", payload: str = "payload"):
 
 def landed_payload_audit(landed: DataFrame) -> DataFrame:
     """Classify every landed fetch as parsed, malformed or empty and mark the one later steps read."""
-    latest = latest_fetch_per_target(landed).select("fetch_id", F.lit(True).alias("is_latest"))
+    latest = (
+        landed.groupBy("source_name", "target")
+        .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("f"))
+        .select("f.fetch_id", F.lit(True).alias("is_latest"))
+    )
     return (
         landed.select("fetch_id", "source_name", "target", "outcome", payload_status().alias("status"))
         .join(latest, "fetch_id", "left")

@@ -56,6 +56,13 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("recorded_at", TS),
     ),
     "health_log": _schema(("seq", L), ("week", DT), ("line", S)),
+    "stored_scores": _schema(
+        ("snapshot_week", DT), ("methodology_version", S), ("ecosystem", S), ("package_name", S), ("flagged", B)
+    ),
+    "stored_packages": _schema(
+        ("snapshot_week", DT), ("ecosystem", S), ("package_name", S), ("exclusion_reason", S), ("expected_state", S),
+        ("expected_flagged", B),
+    ),
 }
 
 

@@ -11,6 +11,7 @@ import duckdb
 LANDED = (
     "landed_payloads", "dependency_edges", "commit_log", "repo_releases", "repo_issues", "issue_comments",
     "daily_downloads", "contributions", "package_advisories", "advisories", "ingest_outcomes", "health_log",
+    "stored_scores", "stored_packages",
 )
 
 
