@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraglens.functions import date_lit
 from fraglens.operators.ranking import global_row_number
 
 KEY = ["ecosystem", "package_name"]
@@ -86,19 +89,20 @@ def ecosystem_leaders(scores: DataFrame, evidence: DataFrame, k: int = 4) -> Dat
     )
 
 
-def tier_changes(history: DataFrame) -> DataFrame:
-    """Packages whose tier differs from the previous stored snapshot of the same methodology version.
+def tier_changes(history: DataFrame, week: dt.date) -> DataFrame:
+    """Packages whose tier in ``week`` differs from the previous stored snapshot of the same methodology version.
 
     Weeks are numbered per methodology version (a window over the distinct
-    weeks only), and each week's scores join the previous week's on the
-    package key.  A single stored week gives no rows.
+    weeks only), and the week's scores join the previous ones on the package
+    key.  A single stored week gives no rows; repeated rows count once.
     """
+    history = history.dropDuplicates(["methodology_version", "snapshot_week", *KEY])
     weeks = history.select("methodology_version", "snapshot_week").distinct()
     weeks = weeks.withColumn(
         "previous_week",
         F.lag("snapshot_week").over(Window.partitionBy("methodology_version").orderBy("snapshot_week")),
     ).where(F.col("previous_week").isNotNull())
-    cur = history.join(weeks, ["methodology_version", "snapshot_week"])
+    cur = history.where(F.col("snapshot_week") == date_lit(week)).join(weeks, ["methodology_version", "snapshot_week"])
     prev = history.select(
         "methodology_version",
         F.col("snapshot_week").alias("previous_week"),

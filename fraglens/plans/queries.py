@@ -46,6 +46,10 @@ def snapshot_partition_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.snapshot_partition_write(spark, tables_dir)
 
 
+def snapshot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run.snapshot_backfill(spark, tables_dir)
+
+
 def public_bundle_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.public_bundle_export(spark, tables_dir)
 
@@ -71,7 +75,7 @@ def analysis_queries_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.format_string("%s (%d points)", "mapping_bucket", "mapping_points").alias("answer")))
     parts.append(analysis.ecosystem_leaders(j.scores_unrounded, j.evidence).select(
         F.lit("ecosystem_leaders").alias("question"), "ecosystem", "package_name", F.col("evidence").alias("answer")))
-    parts.append(analysis.tier_changes(run.score_history(spark, tables_dir)).select(
+    parts.append(analysis.tier_changes(j.t.stored_scores, j.cfg.snapshot_week).select(
         F.lit("tier_changes").alias("question"), "ecosystem", "package_name",
         F.concat_ws(" -> ", "previous_tier", "severity_tier").alias("answer")))
     out = parts[0]
@@ -410,8 +414,9 @@ def ecosystem_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tier changes between the anchor week and the week before, both scored from the landed tables."""
-    return analysis.tier_changes(run.score_history(spark, tables_dir, 2))
+    """Tier changes of the anchor week against the last stored week with the same methodology."""
+    j = _job(spark, tables_dir)
+    return analysis.tier_changes(j.t.stored_scores, j.cfg.snapshot_week)
 
 
 def signal_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
+from fraglens.operators import checks
 from fraglens.plans.export_contracts import CONTRACTS, check_document, check_nested_signals
 from fraglens.plans.storage import shared_folder
 from fraglens.plans.weekly import WeeklyJob
@@ -132,19 +135,32 @@ def public_bundle_export(spark: SparkSession, tables_dir: str, cfg: ScoringConfi
     return export_bundle(job, output_root(spark, tables_dir))
 
 
-def score_history(spark: SparkSession, tables_dir: str, weeks: int = 2,
-                  cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Scores for the last ``weeks`` anchors, each computed from the same landed tables.
+def snapshot_backfill(spark: SparkSession, tables_dir: str, weeks: int = 3,
+                      cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rescore the last ``weeks`` weeks under the current methodology and store each as its own partition.
 
-    Event windows move with the anchor, so the earlier weeks are what the job
-    would have published then from the events it had.
+    Ages and event windows end at each week, and source health lowers no
+    confidence, since past fetch outcomes say nothing about landed history.
+    Weeks outside the range stay as stored.  A broken score rule in any week
+    stops the run before anything is written.
     """
-    out = None
-    for i in range(weeks):
-        week_cfg = cfg.with_week(cfg.snapshot_week - dt.timedelta(days=7 * i))
-        s = WeeklyJob(spark, tables_dir, week_cfg).scores
-        out = s if out is None else out.unionByName(s)
-    return out
+    job = WeeklyJob(spark, tables_dir, replace(cfg, mode="fixture"))
+    past = [job.for_past_week(job.cfg.with_week(cfg.snapshot_week - dt.timedelta(days=7 * i))) for i in range(weeks)]
+    broken = reduce(DataFrame.unionByName, [
+        checks.score_invariant_checks(p.scores_unrounded)
+        .where("violations > 0")
+        .select(F.lit(str(p.cfg.snapshot_week)).alias("week"), "check_name", "violations")
+        for p in past
+    ]).collect()
+    if broken:
+        raise ValueError("score rules broken: " + ", ".join(f"{r.week} {r.check_name} ({r.violations})" for r in broken))
+    scores = reduce(DataFrame.unionByName, [p.scores for p in past])
+    path = f"{output_root(spark, tables_dir)}/marts/package_scores"
+    sinks.write_snapshot(scores, path, STORED_MARTS["package_scores"])
+    first = cfg.snapshot_week - dt.timedelta(days=7 * (weeks - 1))
+    return sinks.read_snapshots(spark, path, scores.schema).where(
+        F.col("snapshot_week").between(F.lit(first), F.lit(cfg.snapshot_week))
+    ).select(*scores.columns)
 
 
 def export_contract_check(job: WeeklyJob) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
+from fraglens.functions import ts_lit
 from fraglens.operators import activity, checks, extract, health, marts, registry, scoring, universe
 from fraglens.plans.storage import RunStore
 from fraglens.sources.payloads import latest_fetch_per_target, payload_status
@@ -27,6 +28,17 @@ class WeeklyJob:
         self.t = Tables(spark, tables_dir)
         self.store = RunStore(spark)
 
+    def for_past_week(self, cfg: ScoringConfig) -> WeeklyJob:
+        """The job of an earlier week over the same landed tables.
+
+        Payloads have no history, so the stored ones are shared; dependency
+        edges that were recorded from that week on are left out.
+        """
+        past = WeeklyJob(self.spark, self.tables_dir, cfg)
+        past.latest, past.repos, past.scorecards = self.latest, self.repos, self.scorecards
+        past.edges = self.t.dependency_edges.where(F.col("snapshot_at") < ts_lit(cfg.snapshot_week))
+        return past
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.materialize(df, name)
 
@@ -61,9 +73,13 @@ class WeeklyJob:
         ), "registry")
 
     # -- universe ----------------------------------------------------------
+    @cached_property
+    def edges(self) -> DataFrame:
+        return self.t.dependency_edges
+
     def universe_for(self, ecosystem: str) -> DataFrame:
         return universe.universe_refresh(
-            self.t.dependency_edges, self.latest, ecosystem, self.cfg.universe_size,
+            self.edges, self.latest, ecosystem, self.cfg.universe_size,
             self.cfg.universe_overlap_threshold,
         )
 

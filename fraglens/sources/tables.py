@@ -57,7 +57,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ),
     "health_log": _schema(("seq", L), ("week", DT), ("line", S)),
     "stored_scores": _schema(
-        ("snapshot_week", DT), ("methodology_version", S), ("ecosystem", S), ("package_name", S), ("flagged", B)
+        ("snapshot_week", DT), ("methodology_version", S), ("ecosystem", S), ("package_name", S),
+        ("risk_score", D), ("severity_tier", S), ("flagged", B),
     ),
     "stored_packages": _schema(
         ("snapshot_week", DT), ("ecosystem", S), ("package_name", S), ("exclusion_reason", S), ("expected_state", S),

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from fraglens.config import CRITICAL_SOURCES, EXPECTED_SOURCES
-from fraglens.operators import extract, health, impact, universe
+from fraglens.config import CRITICAL_SOURCES, DEFAULT_CONFIG, EXPECTED_SOURCES
+from fraglens.operators import analysis, extract, health, impact, universe
 from fraglens.plans import queries
+from fraglens.plans.weekly import WeeklyJob
 from fraglens.sources.payloads import is_json_object
 from tests.conftest import data_dir
 
@@ -92,3 +94,28 @@ def test_unmapped_packages_are_all_scored(spark):
     assert scored.count() == excluded.count() > 0
     assert scored.join(excluded, ["ecosystem", "package_name"], "left_anti").isEmpty()
     assert scored.where("importance_percentile < 0 or importance_percentile > 100 or importance_score is null").isEmpty()
+
+
+def test_tier_changes_skip_weeks_of_another_methodology(spark):
+    weeks = [T - dt.timedelta(days=7 * i) for i in range(4)]
+    rows = [("2", weeks[0], "a", "High"), ("2", weeks[0], "b", "Watch"), ("2", weeks[0], "new", "Watch"),
+            ("1", weeks[1], "a", "Stable"), ("1", weeks[1], "b", "Stable"),
+            ("2", weeks[2], "a", "Watch"), ("2", weeks[2], "b", "Watch"), ("2", weeks[3], "b", "High")]
+    history = spark.createDataFrame(
+        rows + rows[:1], "methodology_version string, snapshot_week date, package_name string, severity_tier string"
+    ).select("*", F.lit("npm").alias("ecosystem"), F.lit(1.0).alias("risk_score"))
+    got = [(r.package_name, r.previous_week, r.previous_tier, r.severity_tier) for r in analysis.tier_changes(history, T).collect()]
+    assert got == [("a", weeks[2], "Watch", "High")]
+    assert analysis.tier_changes(history.where(F.col("snapshot_week") == T), T).isEmpty()
+
+
+def test_backfilled_weeks_are_scored_and_stored_apart(spark):
+    tables = data_dir("odd")
+    scores = queries.snapshot_backfill(spark, tables)
+    weeks = [r.snapshot_week for r in scores.select("snapshot_week").distinct().orderBy("snapshot_week").collect()]
+    assert weeks == [T - dt.timedelta(days=14), T - dt.timedelta(days=7), T]
+    # the landed edges end before the anchor, so its week equals a run in which source health lowers no confidence
+    direct = WeeklyJob(spark, tables, replace(DEFAULT_CONFIG, mode="fixture")).scores
+    newest = scores.where(F.col("snapshot_week") == T)
+    assert newest.count() == direct.count() > 0
+    assert newest.exceptAll(direct).isEmpty()
