@@ -21,7 +21,7 @@ from fraglens.operators import checks
 from fraglens.plans.export_contracts import CONTRACTS, check_document, check_nested_signals
 from fraglens.plans.storage import shared_folder
 from fraglens.plans.weekly import WeeklyJob
-from fraglens.sources import sinks
+from fraglens.sources import payloads, sinks
 
 KEY = ["ecosystem", "package_name"]
 
@@ -77,6 +77,16 @@ def store_marts(job: WeeklyJob, root: str) -> DataFrame:
     return out
 
 
+def store_payload_audit(job: WeeklyJob, root: str) -> None:
+    """Store the week's malformed payloads with their fetch ids, and the fetch counts per source and status."""
+    week = F.lit(job.cfg.snapshot_week).alias("snapshot_week")
+    landed = job.t.landed_payloads
+    malformed = payloads.malformed_payloads(landed).select(week, "*")
+    sinks.write_snapshot(malformed, f"{root}/quarantine/payloads", ["source_name", "fetch_id"])
+    counts = payloads.audit_counts(payloads.landed_payload_audit(landed)).select(week, "*")
+    sinks.write_snapshot(counts, f"{root}/marts/payload_audit", ["source_name", "status"])
+
+
 def published_datasets(job: WeeklyJob) -> dict[str, DataFrame]:
     return {
         "leaderboard": job.leaderboard.orderBy("ecosystem", "rank_within_ecosystem"),
@@ -110,6 +120,7 @@ def weekly_scoring_run(spark: SparkSession, tables_dir: str, cfg: ScoringConfig
     job = WeeklyJob(spark, tables_dir, cfg)
     root = output_root(spark, tables_dir)
     stored = store_marts(job, root)
+    store_payload_audit(job, root)
     sinks.write_universe(job.universe, f"{root}/universe", dt.datetime.combine(cfg.snapshot_week, dt.time()))
     gate = job.gate
     sinks.write_snapshot(gate.select(F.lit(cfg.snapshot_week).cast("date").alias("snapshot_week"), "*"),

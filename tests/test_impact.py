@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import CRITICAL_SOURCES, DEFAULT_CONFIG, EXPECTED_SOURCES
 from fraglens.operators import analysis, extract, health, impact, universe
-from fraglens.plans import queries
+from fraglens.plans import queries, run
 from fraglens.plans.weekly import WeeklyJob
 from fraglens.sources.payloads import is_json_object
 from tests.conftest import data_dir
@@ -119,3 +119,16 @@ def test_backfilled_weeks_are_scored_and_stored_apart(spark):
     newest = scores.where(F.col("snapshot_week") == T)
     assert newest.count() == direct.count() > 0
     assert newest.exceptAll(direct).isEmpty()
+
+
+def test_malformed_payloads_are_quarantined_and_counted(spark, tmp_path):
+    job = WeeklyJob(spark, data_dir("odd"))
+    run.store_payload_audit(job, str(tmp_path))
+    audit = queries.landed_payload_audit(spark, data_dir("odd"))
+    kept = spark.read.parquet(f"{tmp_path}/quarantine/payloads")
+    malformed = audit.where("status = 'malformed'").select("fetch_id")
+    assert kept.count() == malformed.count() > 0
+    assert kept.select("fetch_id").exceptAll(malformed).isEmpty()
+    counts = spark.read.parquet(f"{tmp_path}/marts/payload_audit")
+    assert {r.snapshot_week for r in counts.collect()} == {T}
+    assert counts.agg(F.sum("fetches")).first()[0] == audit.count()
