@@ -27,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Texts up to this many characters are encoded in one go, and token runs up to this many are decoded in one go.
 LEAF = 1 << 14
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space runs from this length on are cut out by hand: the pattern's engine backtracks over them and gives up on long ones.
+LONG_RUN = re.compile(f"[{_WHITE}]{{1000,}}")
 _LETTER_OR_DIGIT = "A-Za-z0-9\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fff\uac00-\ud7a3"
 #: Where a piece always ends: before white space that follows something else, and before punctuation after a letter or digit.
 SURE_END = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])|(?<=[{_LETTER_OR_DIGIT}])(?=[!-/:-@\\[-`{{-~\u3001\u3002\uff01\uff0c\uff1f])")
@@ -64,10 +66,21 @@ class Codec:
 
     def encode(self, text: str, leaf: int = LEAF) -> np.ndarray:
         if len(text) <= leaf:
-            return self.encoding.encode_to_numpy(text, disallowed_special=())
+            return self._at_once(text)
         middle = len(text) // 2
         return self._join(text, middle, self.encode(text[:middle], leaf), self.encode(text[middle:], leaf))
 
+    def _at_once(self, text: str) -> np.ndarray:
+        """Encodes without halving.  A run of white space is one piece, but for its last character if more text follows."""
+        parts, at = [], 0
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts.append(self.encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+            parts.append(np.array(self.encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+            at = end
+        parts.append(self.encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.concatenate(parts)
+
     def _join(self, text: str, seam: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         start, width = 0, 64
         while seam > width and not start:
@@ -78,7 +91,7 @@ class Codec:
             found = SURE_END.search(text, seam + 1, seam + width)
             end = found.start() if found else end
             width *= 2
-        again = self.encoding.encode_to_numpy(text[start:end], disallowed_special=())
+        again = self._at_once(text[start:end])
         kept = np.searchsorted(np.cumsum(self.lengths[left]), len(text[:start].encode()), "right") if start else 0
         gone = self._within(right, len(text[seam:end].encode()))
         return np.concatenate([left[:kept], again, right[gone:]])

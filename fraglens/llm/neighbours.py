@@ -123,7 +123,8 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on them.  A query's own row is no candidate;
     ties go to the smaller vec_id; with fewer than k candidates all are returned.  Vectors that are NULL, zero, or
-    hold a NULL or non-finite component take no part, nor do those of another length than most.  Equal vectors are
+    hold a NULL or non-finite component take no part, nor do those of another length than most.  Of rows with the same
+    vec_id the one with the least vector counts.  Equal vectors are
     compared once, so very many copies of one cost no more than one.  Without vectors the result is empty.
     """
     spark = vectors.sparkSession
@@ -133,7 +134,7 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     usual = fine.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    fine = fine.where(F.size("v") == usual.n)
+    fine = kept.materialize(fine.where(F.size("v") == usual.n).groupBy("vec_id").agg(F.min("v").alias("v")), "vectors")
     # of equal vectors only the k + 1 smallest ids can be among a query's k nearest
     copies = Window.partitionBy("v").orderBy("vec_id")
     nodes = kept.materialize(

@@ -45,9 +45,10 @@ def segments(at: np.ndarray, score: np.ndarray) -> list[tuple[int, int, float]]:
 
     ``at`` holds the positions of words with a score; each word between them scores DRIFT.  Every candidate keeps
     the running total before its start and at its end; a new one is merged with the nearest earlier candidate that
-    starts lower and ends lower than it.
+    starts lower and ends lower than it.  Candidates also keep the place of the nearest earlier one that starts lower,
+    so the search skips those in between and the whole scan stays linear.
     """
-    found: list[list[float]] = []  # start, end, total before the start, total at the end
+    found: list[list[float]] = []  # start, end, total before the start, total at the end, nearest earlier lower start
     total, last = 0.0, -1
     for where, value in zip(at.tolist(), score.tolist()):
         total += DRIFT * (where - last - 1)
@@ -55,18 +56,21 @@ def segments(at: np.ndarray, score: np.ndarray) -> list[tuple[int, int, float]]:
         if value <= 0:
             total += value
             continue
-        new = [where, where, total, total + value]
+        new = [where, where, total, total + value, -1]
         total += value
-        while found:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
+        j = len(found) - 1
+        while j >= 0:
+            if found[j][2] >= new[2]:
+                j = found[j][4]
+            elif found[j][3] >= new[3]:
                 break
-            new = [found[j][0], new[1], found[j][2], new[3]]
-            del found[j:]
+            else:
+                new = [found[j][0], new[1], found[j][2], new[3], -1]
+                del found[j:]
+                j -= 1
+        new[4] = j
         found.append(new)
-    return [(int(a), int(b), high - low) for a, b, low, high in found]
+    return [(int(a), int(b), high - low) for a, b, low, high, _ in found]
 
 
 def _scored(model: Model, found: Words) -> tuple[np.ndarray, np.ndarray]:

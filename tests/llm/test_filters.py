@@ -74,6 +74,11 @@ def test_segments_are_the_maximal_ones():
         assert covered >= set(np.flatnonzero(score > 0))
 
 
+def test_segments_of_a_long_text_stay_apart():
+    at = np.arange(0, 30_000_000, 100)
+    assert len(toxicity.segments(at, np.ones(len(at)))) == len(at)
+
+
 def test_toxicity_on_held_out_documents(spark):
     rows, labels = [], []
     for i in range(600):

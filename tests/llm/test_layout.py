@@ -81,6 +81,16 @@ def test_bpe_tree_equals_encoding_at_once():
                 assert codec.decode(np.array(whole, np.int64), leaf) == text.encode()
 
 
+def test_bpe_of_long_runs():
+    """Runs of white space that the pattern's own engine gives up on, and shorter ones that it can check."""
+    codec, rng = bpe.Codec.of(bpe.read_ranks(bpe.default_ranks())), random.Random(6)
+    for _ in range(60):
+        text = "".join(rng.choice([" " * rng.randrange(990, 1020), "\n" * 1100, "x", " y", "!", "\u3000" * 1001, "'s"]) for _ in range(12))
+        assert codec.encode(text, 300).tolist() == codec.encoding.encode_ordinary(text)
+    for text in (" " * 1_500_000, "\n" * 1_500_000 + " x", "=" * 100_000):
+        assert codec.decode(codec.encode(text)) == text.encode()
+
+
 def test_bpe_tables_round_trip(spark):
     rows = [(1, "Straße, and so on\n", "", "", ""), (2, None, "", "", ""), (3, "", "", "", ""), (4, "x y " * 20_000, "", "", "")]
     decoded = {r.doc_id: bytes(r.bytes) for r in bpe.decode(bpe.encode(texts(spark, rows))).collect()}
@@ -140,6 +150,18 @@ def test_template_text_and_boilerplate_go(spark):
     assert (got[20].text, got[21].text, got[22].text) == ("", "only text", "A")
 
 
+def test_deeply_nested_page():
+    paths, found = html_text.blocks("<div>" * 50_000 + "deep" + "</nav></div>" * 50_000 + "out")
+    assert len(paths) == 50_000 and [b[1] for b in found] == ["deep", "out"] and found[1][0] == ""
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(6)]
+    table = spark.createDataFrame(rows * 2 + [(3, [9.0, 9.0])], "vec_id long, embedding array<double>")
+    got = neighbours.search(table, F.col("vec_id") == 3, k=4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in got] == [(1, 5, 16.0), (2, 4, 13.0), (3, 2, 7.0), (4, 1, 4.0)]
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.RandomState(3)
     centres = rng.randn(12, 16)
