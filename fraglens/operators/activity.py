@@ -201,14 +201,14 @@ def first_maintainer_response(eligible: DataFrame, comments: DataFrame, snapshot
     per_login = c.groupBy(_repo_key().alias("repo_url"), "number", F.col("user_login").alias("login")).agg(
         F.min("created_at").alias("reply_at")
     )
-    joined = eligible.join(per_login, ["repo_url", "number"], "left").where(
-        F.col("login").isNull() | (F.col("user_login").isNotNull() & (F.col("login") != F.col("user_login")))
+    by_other = F.when(F.col("login") != F.col("user_login"), F.col("reply_at"))
+    first = (
+        eligible.join(per_login, ["repo_url", "number"], "left")
+        .groupBy("repo_url", "number", "created_at").agg(F.min(by_other).alias("reply_at"))
     )
-    first = joined.groupBy("repo_url", "number", "created_at").agg(F.min("reply_at").alias("reply_at"))
     secs = F.unix_micros("reply_at") / F.lit(1e6) - F.unix_micros("created_at") / F.lit(1e6)
     days = F.when(F.col("reply_at").isNotNull(), F.greatest(F.lit(0.0), secs / F.lit(86400.0)))
-    all_issues = eligible.select("repo_url", "number")
-    return all_issues.join(first.select("repo_url", "number", days.alias("response_days")), ["repo_url", "number"], "left")
+    return first.select("repo_url", "number", days.alias("response_days"))
 
 
 def exact_median(df: DataFrame, key: list[str], value: str, out: str) -> DataFrame:

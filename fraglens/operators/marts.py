@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import SIGNAL_ORDER, ScoringConfig
 from fraglens.functions import date_lit, package_slug, registry_url
+from fraglens.operators.joins import join_repositories
 
 KEY = ["ecosystem", "package_name"]
 
@@ -23,7 +24,7 @@ def packages_current(registry: DataFrame, mapping: DataFrame, repos: DataFrame,
     )
     m = mapping.select(*KEY, "mapping_points", "mapping_bucket", "mapping_rationale")
     e = eligibility.select(*KEY, "is_eligible", "exclusion_reason", "is_reduced_confidence_age", "age_months")
-    df = registry.join(m, KEY, "left").join(e, KEY, "left").join(r, "repository_url", "left")
+    df = join_repositories(registry.join(m, KEY, "left").join(e, KEY, "left"), r)
     return df.select(
         "ecosystem",
         "package_name",
@@ -129,11 +130,7 @@ def package_evidence(fragility: DataFrame, registry: DataFrame, rollup: DataFram
     t = date_lit(cfg.snapshot_week)
     r = rollup.withColumnRenamed("repo_url", "repository_url").drop("latest_release_date")
     s = scorecards.select(F.col("repo_url").alias("repository_url"), "aggregate_score")
-    df = (
-        fragility.join(registry.select(*KEY, "repository_url", "latest_release_date"), KEY, "left")
-        .join(r, "repository_url", "left")
-        .join(s, "repository_url", "left")
-    )
+    df = join_repositories(fragility.join(registry.select(*KEY, "repository_url", "latest_release_date"), KEY, "left"), r, s)
     text = _sentences(cfg, t)
     rows = F.array(
         *[
@@ -285,7 +282,7 @@ def package_details(packages: DataFrame, scores: DataFrame, evidence: DataFrame,
         "importance_rank_within_ecosystem",
     )
     commits = rollup.select(F.col("repo_url").alias("repository_url"), "last_commit_date")
-    df = packages.join(sc, KEY, "left").join(sig, KEY, "left").join(commits, "repository_url", "left")
+    df = join_repositories(packages.join(sc, KEY, "left").join(sig, KEY, "left"), commits)
     rationale = F.when(
         F.coalesce(F.col("mapping_rationale"), F.lit("")) == "", F.array().cast("array<string>")
     ).otherwise(F.split("mapping_rationale", ", "))

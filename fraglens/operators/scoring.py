@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import MAPPING_RULES, MONOREPO_NOTE, SIGNAL_ORDER, TIER_ORDER, ScoringConfig
 from fraglens.functions import date_lit, ordinal, ramp
+from fraglens.operators.joins import join_repositories, join_shared_values
 from fraglens.operators.ranking import count_below_within, row_number_within
 
 KEY = ["ecosystem", "package_name"]
@@ -30,7 +31,7 @@ def repo_mapping(registry: DataFrame, repos: DataFrame, deps: DataFrame, scoreca
     )
     d = deps.select(*KEY, F.col("source_repo_url").alias("_dep_url"))
     s = scorecards.select(F.col("repo_url").alias("repository_url"), F.lit(True).alias("_in_scorecards"))
-    df = registry.join(r, "repository_url", "left").join(d, KEY, "left").join(s, "repository_url", "left")
+    df = join_repositories(registry.join(d, KEY, "left"), r, s)
     u = F.col("repository_url")
     owner, pub = F.lower("_owner"), F.lower("publisher")
     fired = [
@@ -75,7 +76,7 @@ def package_eligibility(registry: DataFrame, mapping: DataFrame, repos: DataFram
         (F.col("is_archived") | F.col("is_disabled")).alias("_repo_closed"),
     )
     m = mapping.select(*KEY, "mapping_bucket")
-    df = registry.join(m, KEY, "left").join(r, "repository_url", "left")
+    df = join_repositories(registry.join(m, KEY, "left"), r)
     age = F.datediff(t, F.col("first_release_date")) / F.lit(cfg.days_per_month)
     df = df.withColumn("age_months", age)
     a = F.col("age_months")
@@ -123,7 +124,7 @@ def importance_inputs(registry: DataFrame, deps: DataFrame, vulns: DataFrame) ->
 
 
 def percentile_table(df: DataFrame, value: str, out: str, by: str = "ecosystem") -> DataFrame:
-    """(``by``, ``value``, ``out``): percentile (rank - 1) / (n - 1) x 100 of each non-NULL value in its cohort.
+    """(``by``, ``value``, ``out``, ``ties``): percentile (rank - 1) / (n - 1) x 100 of each non-NULL value in its cohort.
 
     Ties share the lowest rank; a lone value scores 0.  Rows are first
     counted per (cohort, value), so ties collapse and the counts combine
@@ -134,12 +135,12 @@ def percentile_table(df: DataFrame, value: str, out: str, by: str = "ecosystem")
     vc = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
     vc = count_below_within(vc, [by], value, "_c")
     pct = F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1) * F.lit(100.0)).otherwise(F.lit(0.0))
-    return vc.select(by, value, pct.alias(out))
+    return vc.select(by, value, pct.alias(out), F.col("_c").alias("ties"))
 
 
 def cohort_percentile(df: DataFrame, value: str, out: str, by: str = "ecosystem") -> DataFrame:
     """``df`` with the percentile of ``value`` within ``by`` joined back on (cohort, value); NULL stays NULL."""
-    return df.join(percentile_table(df, value, out, by), [by, value], "left")
+    return join_shared_values(df, percentile_table(df, value, out, by), by, value, out, "ties", F.col("package_name"))
 
 
 def cohort_percentiles(inputs: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def cohort_percentiles(inputs: DataFrame, eligibility: DataFrame) -> DataFrame:
     )
     ranked = stacked.select(F.concat_ws("/", "ecosystem", "input").alias("cohort"), *KEY, "input", "value")
     pct = percentile_table(ranked, "value", "pct", by="cohort")
-    joined = ranked.join(pct, ["cohort", "value"], "left")
+    joined = join_shared_values(ranked, pct, "cohort", "value", "pct", "ties", F.col("package_name"))
     return joined.groupBy(*KEY).agg(
         *[F.max(F.when(F.col("input") == name, F.col("pct"))).alias(name) for _, name in columns]
     )
@@ -203,9 +204,9 @@ def midrank_percentiles(registry: DataFrame, eligibility: DataFrame) -> DataFram
     pct = F.when(F.col("_n") == 1, F.lit(100.0)).otherwise(
         F.round((F.col("_below") + (F.col("_t") - 1) / F.lit(2.0)) / (F.col("_n") - 1) * F.lit(100.0), 4)
     )
-    return df.join(vc.select("ecosystem", "x", pct.alias("downloads_midrank_percentile")), ["ecosystem", "x"], "left").select(
-        *KEY, "downloads_midrank_percentile"
-    )
+    out = "downloads_midrank_percentile"
+    ranked = vc.select("ecosystem", "x", pct.alias(out), "_t")
+    return join_shared_values(df, ranked, "ecosystem", "x", out, "_t", F.col("package_name")).select(*KEY, out)
 
 
 def fragility_signals(registry: DataFrame, rollup: DataFrame, scorecards: DataFrame, cfg: ScoringConfig) -> DataFrame:
@@ -213,9 +214,7 @@ def fragility_signals(registry: DataFrame, rollup: DataFrame, scorecards: DataFr
     t = date_lit(cfg.snapshot_week)
     r = rollup.withColumnRenamed("repo_url", "repository_url").drop("latest_release_date")
     s = scorecards.select(F.col("repo_url").alias("repository_url"), "aggregate_score")
-    df = registry.select(*KEY, "repository_url", "latest_release_date").join(r, "repository_url", "left").join(
-        s, "repository_url", "left"
-    )
+    df = join_repositories(registry.select(*KEY, "repository_url", "latest_release_date"), r, s)
     last = F.coalesce(F.col("releases_last_365d"), F.lit(0))
     prior = F.col("releases_prior_365d")
     decay = F.when(
@@ -258,21 +257,12 @@ def signal_counts(df: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def risk_tiers(importance: DataFrame, fragility: DataFrame, mapping: DataFrame, eligibility: DataFrame,
-               health: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Risk = importance x fragility / 100, confidence from mapping, age and source health, and the tier.
+def grade(df: DataFrame, health: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Adds confidence, from mapping_bucket, is_reduced_confidence_age and source health, and the tier of risk_score.
 
     ``health`` is the one-row health roll-up; its two counts enter as scalar
     subqueries, evaluated once before the main plan runs.
     """
-    df = (
-        eligibility.where("is_eligible")
-        .select(*KEY, "is_reduced_confidence_age")
-        .join(importance.select(*KEY, "importance_score"), KEY, "left")
-        .join(fragility, KEY, "left")
-        .join(mapping.select(*KEY, "mapping_bucket"), KEY, "left")
-    )
-    df = df.withColumn("risk_score", F.col("importance_score") * F.col("fragility_score") / F.lit(100.0))
     u = F.coalesce(health.select("unhealthy_sources").scalar(), F.lit(0))
     c = F.coalesce(health.select("critical_unhealthy_sources").scalar(), F.lit(0))
     bucket = F.col("mapping_bucket")
@@ -282,7 +272,6 @@ def risk_tiers(importance: DataFrame, fragility: DataFrame, mapping: DataFrame,
         .when(bucket.isin("high", "medium"), F.lit("medium"))
         .otherwise(F.lit("low"))
     )
-    df = df.withColumn("confidence", conf)
     risk = F.col("risk_score")
     tier = (
         F.when(F.col("confidence") == "low", F.lit("Unrated"))
@@ -292,7 +281,21 @@ def risk_tiers(importance: DataFrame, fragility: DataFrame, mapping: DataFrame,
         .when(risk < cfg.tier_critical, F.lit("High"))
         .otherwise(F.lit("Critical"))
     )
-    df = signal_counts(df.withColumn("severity_tier", tier), cfg.signal_threshold)
+    return df.withColumn("confidence", conf).withColumn("severity_tier", tier)
+
+
+def risk_tiers(importance: DataFrame, fragility: DataFrame, mapping: DataFrame, eligibility: DataFrame,
+               health: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Risk = importance x fragility / 100 with its confidence and tier (see ``grade``) and counts of strong signals."""
+    df = (
+        eligibility.where("is_eligible")
+        .select(*KEY, "is_reduced_confidence_age")
+        .join(importance.select(*KEY, "importance_score"), KEY, "left")
+        .join(fragility, KEY, "left")
+        .join(mapping.select(*KEY, "mapping_bucket"), KEY, "left")
+    )
+    df = df.withColumn("risk_score", F.col("importance_score") * F.col("fragility_score") / F.lit(100.0))
+    df = signal_counts(grade(df, health, cfg), cfg.signal_threshold)
     return df.select(
         *KEY,
         "risk_score",
@@ -332,16 +335,9 @@ FLAG_REASONS = (
 )
 
 
-def flag_decisions(registry: DataFrame, eligibility: DataFrame, tiers: DataFrame, importance: DataFrame,
-                   cfg: ScoringConfig) -> DataFrame:
-    """The conservative flag gate for every tracked package and the first gate it fails."""
-    df = (
-        registry.select(*KEY)
-        .join(eligibility.select(*KEY, "is_eligible"), KEY, "left")
-        .join(tiers.drop("importance_score"), KEY, "left")
-        .join(importance.select(*KEY, "importance_percentile_within_eligible"), KEY, "left")
-    )
-    gates = [
+def flag_gates(cfg: ScoringConfig) -> list[Column]:
+    """The conditions that a flagged package meets, in the order of FLAG_REASONS."""
+    return [
         F.coalesce(F.col("is_eligible"), F.lit(False)),
         F.coalesce(F.col("risk_score") >= cfg.min_risk, F.lit(False)),
         F.coalesce(F.col("severity_tier").isin(*cfg.flag_tiers), F.lit(False)),
@@ -353,6 +349,18 @@ def flag_decisions(registry: DataFrame, eligibility: DataFrame, tiers: DataFrame
         ),
         F.coalesce(F.col("importance_percentile_within_eligible") >= cfg.min_importance_percentile, F.lit(False)),
     ]
+
+
+def flag_decisions(registry: DataFrame, eligibility: DataFrame, tiers: DataFrame, importance: DataFrame,
+                   cfg: ScoringConfig) -> DataFrame:
+    """The conservative flag gate for every tracked package and the first gate it fails."""
+    df = (
+        registry.select(*KEY)
+        .join(eligibility.select(*KEY, "is_eligible"), KEY, "left")
+        .join(tiers.drop("importance_score"), KEY, "left")
+        .join(importance.select(*KEY, "importance_percentile_within_eligible"), KEY, "left")
+    )
+    gates = flag_gates(cfg)
     reason = None
     for g, name in zip(gates, FLAG_REASONS):
         reason = F.when(~g, F.lit(name)) if reason is None else reason.when(~g, F.lit(name))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraglens.config import TIER_ORDER
+from fraglens.config import SIGNAL_ORDER, TIER_ORDER
 from fraglens.operators.checks import CHECK_SCHEMA
 
 CONFIDENCE = ("low", "medium", "high")
@@ -76,6 +76,14 @@ CONTRACTS = (
         ("source_name", "snapshot_week", "status", "stale"),
         ("failure_count", "row_count"),
     ),
+    DocumentContract(
+        "weekly_summary",
+        "snapshot_week date, methodology_version string, total_flagged bigint, flagged_by_ecosystem string, "
+        "findings string, headline string",
+        {},
+        ("snapshot_week", "methodology_version", "total_flagged", "flagged_by_ecosystem", "findings", "headline"),
+        ("total_flagged",),
+    ),
 )
 
 
@@ -106,10 +114,12 @@ def check_nested_signals(details: DataFrame) -> DataFrame:
         F.count_if(F.col("signal_name").isNull()).alias("a"),
         F.count_if(~F.coalesce(F.col("contribution").between(0, 100), F.lit(False))).alias("b"),
         F.count_if(F.col("evidence").isNull()).alias("c"),
+        F.count_if(~F.col("signal_name").isin(*SIGNAL_ORDER)).alias("d"),
     )
     rows = F.array(*[
         F.struct(F.lit("package_details.signals").alias("table_name"), F.lit(n).alias("check_name"),
                  F.col(c).cast("long").alias("violations"))
-        for n, c in (("required:signal_name", "a"), ("range:contribution", "b"), ("required:evidence", "c"))
+        for n, c in (("required:signal_name", "a"), ("range:contribution", "b"), ("required:evidence", "c"),
+                     ("enum:signal_name", "d"))
     ])
     return agg.select(F.inline(rows))

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
-from fraglens.operators import checks
+from fraglens.operators import checks, health, recovery, scoring
 from fraglens.plans.export_contracts import CONTRACTS, check_document, check_nested_signals
 from fraglens.plans.storage import shared_folder
 from fraglens.plans.weekly import WeeklyJob
-from fraglens.sources import payloads, sinks
+from fraglens.sources import payloads, seeds, sinks
+from fraglens.sources.tables import SIGNAL_SCHEMAS
 
 KEY = ["ecosystem", "package_name"]
 
@@ -87,6 +88,18 @@ def store_payload_audit(job: WeeklyJob, root: str) -> None:
     sinks.write_snapshot(counts, f"{root}/marts/payload_audit", ["source_name", "status"])
 
 
+def store_signal_tables(job: WeeklyJob, root: str) -> None:
+    """Store the week's signals of each repository source as a table of its own, in its declared columns."""
+    signals = {
+        "github_commits": job.commit_activity, "github_contributors": job.contributor_concentration,
+        "github_releases": job.release_cadence, "github_issues": job.issue_responsiveness,
+    }
+    for name, df in signals.items():
+        typed = seeds.conform_schema(df, SIGNAL_SCHEMAS[name])
+        week = F.lit(job.cfg.snapshot_week).alias("snapshot_week")
+        sinks.write_snapshot(typed.select(week, "*"), f"{root}/signals/{name}", ["repo_url"])
+
+
 def published_datasets(job: WeeklyJob) -> dict[str, DataFrame]:
     return {
         "leaderboard": job.leaderboard.orderBy("ecosystem", "rank_within_ecosystem"),
@@ -121,6 +134,7 @@ def weekly_scoring_run(spark: SparkSession, tables_dir: str, cfg: ScoringConfig
     root = output_root(spark, tables_dir)
     stored = store_marts(job, root)
     store_payload_audit(job, root)
+    store_signal_tables(job, root)
     sinks.write_universe(job.universe, f"{root}/universe", dt.datetime.combine(cfg.snapshot_week, dt.time()))
     gate = job.gate
     sinks.write_snapshot(gate.select(F.lit(cfg.snapshot_week).cast("date").alias("snapshot_week"), "*"),
@@ -174,6 +188,28 @@ def snapshot_backfill(spark: SparkSession, tables_dir: str, weeks: int = 3,
     ).select(*scores.columns)
 
 
+def recovered_week_rescore(spark: SparkSession, tables_dir: str, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Grade the sources again with the retried fetches, rescore the stored week and show what that changed.
+
+    Replaces the week's partitions of the source health and score marts.
+    """
+    job = WeeklyJob(spark, tables_dir, cfg)
+    merged = recovery.merge_retries(job.t.ingest_outcomes, job.t.retried_outcomes)
+    sources = health.source_health_run(merged, cfg.snapshot_week, cfg.min_usable_ratio, cfg.expected_sources)
+    sources = job.store.materialize(sources, "recovered_source_health")
+    this_week = F.col("snapshot_week") == cfg.snapshot_week
+    rescored = job.store.materialize(recovery.regrade(
+        job.t.stored_scores.where(this_week), job.t.stored_packages.where(this_week), job.health_rollup,
+        health.health_rollup(sources, cfg.mode, cfg.critical_sources), cfg,
+    ), "rescored")
+    marts = f"{output_root(spark, tables_dir)}/marts"
+    sinks.write_snapshot(sources, f"{marts}/source_health", STORED_MARTS["source_health"])
+    scores = rescored.join(scoring.risk_rank(rescored), KEY).select(*scoring.SCORE_COLUMNS)
+    sinks.write_snapshot(scores, f"{marts}/package_scores", STORED_MARTS["package_scores"])
+    decisions = [c for d in recovery.DECISIONS for c in (f"first_{d}", d)]
+    return rescored.select(*KEY, "risk_score", *decisions, "changed")
+
+
 def export_contract_check(job: WeeklyJob) -> DataFrame:
     """Every published document against its declared contract."""
     docs = {
@@ -182,6 +218,7 @@ def export_contract_check(job: WeeklyJob) -> DataFrame:
         "snapshot_metadata": job.metadata,
         "coverage": job.coverage,
         "source_health": job.source_health,
+        "weekly_summary": job.summary,
     }
     out = check_nested_signals(job.details)
     for contract in CONTRACTS:

@@ -58,11 +58,32 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "health_log": _schema(("seq", L), ("week", DT), ("line", S)),
     "stored_scores": _schema(
         ("snapshot_week", DT), ("methodology_version", S), ("ecosystem", S), ("package_name", S),
-        ("risk_score", D), ("severity_tier", S), ("flagged", B),
+        ("importance_score", D), ("fragility_score", D), ("risk_score", D), ("severity_tier", S), ("flagged", B),
+        ("confidence", S), ("importance_percentile_within_eligible", D), ("signals_above_threshold", I),
+        ("non_paired_signals_above_threshold", I),
     ),
     "stored_packages": _schema(
-        ("snapshot_week", DT), ("ecosystem", S), ("package_name", S), ("exclusion_reason", S), ("expected_state", S),
-        ("expected_flagged", B),
+        ("snapshot_week", DT), ("ecosystem", S), ("package_name", S), ("mapping_bucket", S), ("exclusion_reason", S),
+        ("is_reduced_confidence_age", B), ("expected_state", S), ("expected_flagged", B),
+    ),
+}
+TABLE_SCHEMAS["retried_outcomes"] = TABLE_SCHEMAS["ingest_outcomes"]
+
+#: Columns of the stored signal table of each repository source.
+SIGNAL_SCHEMAS: dict[str, T.StructType] = {
+    "github_commits": _schema(
+        ("repo_url", S), ("last_commit_date", DT), ("commits_last_365d", L), ("unique_contributors_last_365d", L),
+        ("top_contributor_share_365d", D),
+    ),
+    "github_contributors": _schema(
+        ("repo_url", S), ("top_contributor_share_all_time", D), ("contributors_all_time", L)
+    ),
+    "github_releases": _schema(
+        ("repo_url", S), ("releases_last_365d", L), ("releases_prior_365d", L), ("latest_release_tag", S),
+        ("latest_release_date", DT),
+    ),
+    "github_issues": _schema(
+        ("repo_url", S), ("issues_opened_last_180d", L), ("median_time_to_first_response_days", D)
     ),
 }
 
