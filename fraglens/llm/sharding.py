@@ -8,7 +8,7 @@ fill one shard after another.  Documents without links then fill what room is le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraglens.llm.common import running_total, store, table
@@ -69,10 +69,11 @@ def assign(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("origin"),
     ), "nodes")
     total = nodes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    groups = nodes.where("link is not null").groupBy("link").count().where("count > 1").select("link")
-    linked = nodes.join(groups, "link")
+    # groups are told from single documents after bundling, so even one that holds most rows is a few rows here
+    bundles = nodes.where("link is not null").groupBy("link", "origin").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     bundles = kept.materialize(
-        linked.groupBy("link", "origin").agg(F.sum("size").alias("bytes")).withColumn("shard", F.col("origin")), "bundles")
+        bundles.withColumn("members", F.sum("n").over(Window.partitionBy("link"))).where("members > 1")
+        .select("link", "origin", "bytes", F.col("origin").alias("shard")), "bundles")
     placed = kept.materialize(propagate(bundles, shards, total / shards).select("link", "origin", "shard"), "placed")
     nodes = kept.materialize(nodes.join(placed, ["link", "origin"], "left"), "linked")
 
