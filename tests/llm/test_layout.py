@@ -150,6 +150,18 @@ def test_template_text_and_boilerplate_go(spark):
     assert (got[20].text, got[21].text, got[22].text) == ("", "only text", "A")
 
 
+def test_names_around_the_article_keep_it():
+    story = "<h1>Title</h1><p>A story of some length.</p><div class=share>Share it</div>"
+    for page in (f'<body class="sidebar-left"><nav>Home</nav><article>{story}</article></body>',
+                 f'<body><p>Site</p><div class="content no-sidebar"><article>{story}</article></div></body>',
+                 f'<body><p>Site</p><div class="content no-sidebar">{story}</div></body>'.replace("<p>Site</p>", ""),
+                 f'<form id=page><p>Site</p><main class="sidebar-left"><article class="post widget">{story}</article></main></form>',
+                 f'<article>{story}</article><div id=comments><article>{"A longer comment. " * 9}</article></div>'):
+        assert html_text.main_text(page, set()) == "Title A story of some length."
+    teaser = '<div><p>The whole story, without an article element.</p></div><div class="related"><article>Other</article></div>'
+    assert html_text.main_text(teaser, set()) == "The whole story, without an article element."
+
+
 def test_deeply_nested_page():
     paths, found = html_text.blocks("<div>" * 50_000 + "deep" + "</nav></div>" * 50_000 + "out")
     assert len(paths) == 50_000 and [b[1] for b in found] == ["deep", "out"] and found[1][0] == ""
