@@ -162,6 +162,13 @@ def test_names_around_the_article_keep_it():
     assert html_text.main_text(teaser, set()) == "The whole story, without an article element."
 
 
+def test_icons_and_open_buttons_cut_nothing_off():
+    for page in ('<p>one <svg class="icon" /> two<p>three', "<p>one <button>two<p>three", "<p>one <iframe src=x/> two<p>three",
+                 "<article><p>one <button>two<p>three</article><footer><button>Send</button></footer>",
+                 "<p>one <svg><svg><text>x</text></svg><text>y</text></svg>two<select><option>z</select><p>three<!-- <p>four"):
+        assert html_text.main_text(page, set()) == "one two three"
+
+
 def test_deeply_nested_page():
     paths, found = html_text.blocks("<div>" * 50_000 + "deep" + "</nav></div>" * 50_000 + "out")
     assert len(paths) == 50_000 and [b[1] for b in found] == ["deep", "out"] and found[1][0] == ""
