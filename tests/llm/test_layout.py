@@ -150,6 +150,16 @@ def test_template_text_and_boilerplate_go(spark):
     assert (got[20].text, got[21].text, got[22].text) == ("", "only text", "A")
 
 
+def page_texts(spark, pages):
+    table = spark.createDataFrame([(i, f"http://site.example/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract(table).orderBy("page_id").collect()]
+
+
+def test_empty_and_error_pages_leave_the_template(spark):
+    pages = [f"<body><div class=top>Our site</div><div class=entry><p>Story {i}</div></body>" for i in range(12)]
+    assert page_texts(spark, [*pages, None, "", "<h1>502</h1>"]) == [f"Story {i}" for i in range(12)] + ["", "", "502"]
+
+
 def test_names_around_the_article_keep_it():
     story = "<h1>Title</h1><p>A story of some length.</p><div class=share>Share it</div>"
     for page in (f'<body class="sidebar-left"><nav>Home</nav><article>{story}</article></body>',
