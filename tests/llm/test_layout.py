@@ -160,6 +160,13 @@ def test_empty_and_error_pages_leave_the_template(spark):
     assert page_texts(spark, [*pages, None, "", "<h1>502</h1>"]) == [f"Story {i}" for i in range(12)] + ["", "", "502"]
 
 
+def test_notices_on_some_pages_go_and_repeated_articles_stay(spark):
+    story = "<p>Told {0} times<div class=chart>Chart</div><p>The end"
+    pages = [f"<body><article id=post-{i}><p>Story {i}{'<div class=zone>Down tonight</div>' if i % 2 else ''}</article>" for i in range(20)]
+    pages += [f"<body><article id=post-30>{story.format('many')}</article><p>{i}" for i in range(6)]
+    assert page_texts(spark, pages) == [f"Story {i}" for i in range(20)] + ["Told many times Chart The end"] * 6
+
+
 def test_names_around_the_article_keep_it():
     story = "<h1>Title</h1><p>A story of some length.</p><div class=share>Share it</div>"
     for page in (f'<body class="sidebar-left"><nav>Home</nav><article>{story}</article></body>',
