@@ -70,6 +70,16 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(g) > 1 for t, g in groups.items() if t and t.startswith("same")) <= 3
 
 
+def test_full_shards_split_no_pairs_and_a_hot_text_as_little_as_possible(spark):
+    rows = [(i, f"pair {i // 2:05}", "", "", "") for i in range(4000)] + [(5000 + i, "hot  00000", "", "", "") for i in range(2000)]
+    groups, size = defaultdict(set), Counter()
+    for r in sharding.assign(texts(spark, rows)).collect():
+        groups[r.text_crc32].add(r.shard)
+        size[r.shard] += r["size"]
+    assert sorted(map(len, groups.values()))[-2:] == [1, 6]  # a third of 16 shards
+    assert len(size) == 16 and max(size.values()) < 1.03 * min(size.values())
+
+
 def test_bpe_tree_equals_encoding_at_once():
     codec, rng = bpe.Codec.of(bpe.read_ranks(bpe.default_ranks())), random.Random(4)
     for kind in ("ab 1'", "a'srelvd \n\t!", "  \n　x", "漢字、a1。 ", "éà'm \xa0\x1c12"):
