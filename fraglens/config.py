@@ -114,12 +114,12 @@ class ScoringConfig:
     min_usable_ratio: float = 0.90
 
     # universe
-    universe_size: int = 100
+    universe_size: int = 500
     universe_overlap_threshold: float = 0.95
 
     # ingestion caps (None = no cap)
     commit_cap: int | None = None
-    contributor_cap: int | None = 1000
+    contributor_cap: int | None = None
 
     # publication
     findings_k: int = 5

@@ -45,7 +45,7 @@ def as_col(c: Column | str) -> Column:
 def blank_to_null(c: Column | str) -> Column:
     """NULL for NULL or whitespace-only strings, else the value unchanged."""
     c = as_col(c)
-    return F.when(F.trim(c) != "", c)
+    return F.when(c.rlike(r"\S"), c)
 
 
 def date_lit(d: dt.date) -> Column:

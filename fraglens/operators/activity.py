@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import SEVERITY_RANK
 from fraglens.functions import (
+    blank_to_null,
     is_bot,
     is_maintainer,
     normalize_ecosystem,
@@ -45,9 +46,9 @@ def commit_identities(commits: DataFrame) -> DataFrame:
     """
     key = F.lower(
         F.coalesce(
-            F.when(F.trim("author_login") != "", F.concat(F.lit("user:"), "author_login")),
-            F.when(F.trim("author_email") != "", F.concat(F.lit("email:"), "author_email")),
-            F.when(F.trim("author_name") != "", F.concat(F.lit("name:"), F.trim("author_name"))),
+            F.concat(F.lit("user:"), blank_to_null("author_login")),
+            F.concat(F.lit("email:"), blank_to_null("author_email")),
+            F.concat(F.lit("name:"), F.trim(blank_to_null("author_name"))),
         )
     )
     rows = commits.select(
@@ -116,11 +117,12 @@ def commit_activity(
     )
 
 
-def contributor_concentration(contributions: DataFrame, cap: int | None = 1000) -> DataFrame:
+def contributor_concentration(contributions: DataFrame, cap: int | None = None) -> DataFrame:
     """Per repository: top contributor's share of all contributions and the contributor count.
 
-    Only rows with a positive count take part; at or above ``cap`` rows the
-    list is treated as truncated (share NULL, count 0).
+    Only rows with a positive count take part.  For a source that truncates
+    its lists, ``cap`` is the length from which on a list counts as truncated
+    (share NULL, count 0).
     """
     pos = F.col("contributions") > 0
     agg = contributions.groupBy(_repo_key().alias("repo_url")).agg(
@@ -294,7 +296,6 @@ ROLLUP_DEFAULTS = {
     "releases_last_365d": 0,
     "releases_prior_365d": 0,
     "issues_opened_last_180d": 0,
-    "median_time_to_first_response_days": 0.0,
 }
 
 ROLLUP_COLUMNS = (
@@ -326,7 +327,8 @@ def repo_signal_rollup(
     """Exactly one row per requested repository, with no-data placeholders where a source had nothing.
 
     ``is_usable`` records whether the commit fetch for the target produced a
-    usable result in this run.
+    usable result in this run.  A repository whose issues nobody answered
+    keeps its NULL median; only one without any issue row gets 0.
     """
     usable = (
         outcomes.where(F.col("source_name") == "github_commits")
@@ -344,8 +346,9 @@ def repo_signal_rollup(
     cols = []
     for c in ROLLUP_COLUMNS:
         if c in ROLLUP_DEFAULTS:
-            d = ROLLUP_DEFAULTS[c]
-            cols.append(F.coalesce(F.col(c), F.lit(d).cast("double" if isinstance(d, float) else "long")).alias(c))
+            cols.append(F.coalesce(F.col(c), F.lit(ROLLUP_DEFAULTS[c]).cast("long")).alias(c))
+        elif c == "median_time_to_first_response_days":
+            cols.append(F.when(F.col("issues_opened_last_180d").isNull(), F.lit(0.0)).otherwise(F.col(c)).alias(c))
         elif c == "is_usable":
             cols.append(F.coalesce(F.col(c), F.lit(False)).alias(c))
         else:

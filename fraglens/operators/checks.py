@@ -181,6 +181,15 @@ def known_state_check(listed: DataFrame, scores: DataFrame, packages: DataFrame)
     )
 
 
+def fail_on_disagreement(compared: DataFrame, named: int = 20) -> None:
+    """Raises if any row of ``known_state_check`` disagrees, with the number of such packages and the first few names."""
+    wrong = compared.where(~(F.col("flag_agrees") & F.col("state_agrees")))
+    total = wrong.count()
+    if total:
+        first = wrong.orderBy(*KEY).limit(named).collect()
+        raise ValueError(f"{total} packages aren't in their expected state: " + ", ".join(f"{r.ecosystem} {r.package_name}" for r in first))
+
+
 def publish_gate(check_results: list[DataFrame], marts: dict[str, DataFrame], blocking: DataFrame | None,
                  mode: str = "live") -> DataFrame:
     """One row per failure; no rows means the week may be published.

@@ -124,13 +124,14 @@ def pypi_release_dates(latest: DataFrame) -> DataFrame:
 
 
 def _pypi_package_columns() -> list[Column]:
+    """The repository is the first URL that names GitHub: by key, then any project URL in document order, then home_page."""
     urls = F.col("j.info.project_urls")
-    keyed = [
-        F.when(F.lower(F.try_element_at(urls, F.lit(k))).contains("github.com"), F.try_element_at(urls, F.lit(k)))
-        for k in PYPI_REPO_KEYS
-    ]
-    first_in_order = F.get(F.map_values(urls), 0)
-    repo = F.coalesce(*keyed, first_in_order, F.col("j.info.home_page"))
+    candidates = F.concat(
+        F.array(*[F.try_element_at(urls, F.lit(k)) for k in PYPI_REPO_KEYS]),
+        F.coalesce(F.map_values(urls), F.array().cast("array<string>")),
+        F.array("j.info.home_page"),
+    )
+    repo = F.get(F.filter(candidates, lambda u: F.lower(u).contains("github.com")), 0)
     return [
         F.col("j.info.version").alias("latest_version"),
         F.col("j.info.home_page").alias("homepage_url"),

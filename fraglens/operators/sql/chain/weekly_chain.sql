@@ -2,7 +2,7 @@
 -- Queries built on it add one final SELECT.
 WITH latest AS (
     SELECT *,
-           CASE WHEN outcome IS DISTINCT FROM 'ok' OR payload IS NULL OR trim(payload) = '' THEN 'empty'
+           CASE WHEN outcome IS DISTINCT FROM 'ok' OR payload IS NULL OR NOT regexp_matches(payload, '\S') THEN 'empty'
                 WHEN (CASE WHEN json_valid(payload) THEN json_type(payload) END) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                 ELSE 'parsed' END AS status
     FROM (
@@ -80,9 +80,9 @@ pypi_pkg AS (
                CASE WHEN lower(urls ->> 'Homepage') LIKE '%github.com%' THEN urls ->> 'Homepage' END,
                CASE WHEN lower(urls ->> 'Code') LIKE '%github.com%' THEN urls ->> 'Code' END,
                CASE WHEN lower(urls ->> 'GitHub') LIKE '%github.com%' THEN urls ->> 'GitHub' END,
-               CASE WHEN json_type(urls) = 'OBJECT' AND len(json_keys(urls)) > 0
-                    THEN json_extract_string(urls, '$."' || json_keys(urls)[1] || '"') END,
-               u.j ->> '$.info.home_page') AS repository_url_raw,
+               list_filter(list_transform(json_keys(urls), lambda k: json_extract_string(urls, '$."' || k || '"')),
+                           lambda v: lower(v) LIKE '%github.com%')[1],
+               CASE WHEN lower(u.j ->> '$.info.home_page') LIKE '%github.com%' THEN u.j ->> '$.info.home_page' END) AS repository_url_raw,
            coalesce(nullif(trim(u.j ->> '$.info.author'), ''), nullif(trim(u.j ->> '$.info.maintainer'), '')) AS publisher,
            coalesce(list_bool_or(list_transform(CAST(json_extract(u.j, '$.info.classifiers') AS VARCHAR[]),
                                                 lambda c: c LIKE '%Development Status :: 7%')), false) AS is_deprecated
@@ -195,7 +195,7 @@ fresh AS (
         SELECT CASE WHEN system = 'NPM' THEN 'npm' ELSE 'pypi' END AS ecosystem, name, count(DISTINCT dependent_name) AS dependent_count
         FROM edges_latest WHERE system IN ('NPM', 'PYPI') AND minimum_depth = 1 AND name IS NOT NULL GROUP BY ALL
     )
-    QUALIFY position <= 100
+    QUALIFY position <= 500
 ),
 prev_docs AS (
     SELECT target AS ecosystem, CAST(payload AS JSON) AS j FROM latest
@@ -206,10 +206,10 @@ prev_entries AS (
     FROM prev_docs, LATERAL (
         SELECT generate_subscripts(CAST(json_extract(j, '$.packages') AS JSON[]), 1) AS pos,
                unnest(CAST(json_extract(j, '$.packages') AS JSON[])) AS entry
-    ) e WHERE e.pos <= 100
+    ) e WHERE e.pos <= 500
 ),
 previous AS (
-    SELECT ecosystem, CAST(row_number() OVER (PARTITION BY ecosystem ORDER BY pos) AS INTEGER) AS position, name, dependent_count
+    SELECT ecosystem, CAST(row_number() OVER (PARTITION BY ecosystem ORDER BY pos) AS INTEGER) AS position, name, dependent_count, pos
     FROM (
         SELECT ecosystem, pos,
                CASE WHEN json_type(entry) = 'OBJECT' THEN entry ->> 'name' WHEN json_type(entry) = 'VARCHAR' THEN entry ->> '$' END AS name,
@@ -277,7 +277,7 @@ commits AS (
                WHERE author_key IS NOT NULL GROUP BY ALL) GROUP BY ALL) a USING (repo_url)
 ),
 contrib AS (
-    SELECT repo_url, CASE WHEN n = 0 OR n >= 1000 THEN NULL ELSE round(top / total, 4) END AS top_contributor_share_all_time
+    SELECT repo_url, CASE WHEN n = 0 THEN NULL ELSE round(top / total, 4) END AS top_contributor_share_all_time
     FROM (SELECT lower(trim(repo_url)) AS repo_url,
                  count(*) FILTER (WHERE contributions > 0) AS n,
                  max(contributions) FILTER (WHERE contributions > 0) AS top,

@@ -7,7 +7,7 @@ WITH latest AS (
 ), docs AS (
     SELECT target AS package_name, CAST(payload AS JSON) AS j
     FROM latest
-    WHERE source_name = 'npm_registry' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
+    WHERE source_name = 'npm_registry' AND outcome = 'ok' AND payload IS NOT NULL AND regexp_matches(payload, '\S')
       AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), v AS (
     SELECT package_name, j,

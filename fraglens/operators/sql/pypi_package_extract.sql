@@ -7,7 +7,7 @@ WITH latest AS (
 ), docs AS (
     SELECT target AS package_name, CAST(payload AS JSON) AS j
     FROM latest
-    WHERE source_name = 'pypi_registry' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
+    WHERE source_name = 'pypi_registry' AND outcome = 'ok' AND payload IS NOT NULL AND regexp_matches(payload, '\S')
       AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), u AS (
     SELECT package_name, j, json_extract(j, '$.info.project_urls') AS urls FROM docs
@@ -22,9 +22,9 @@ SELECT package_name,
            CASE WHEN lower(urls ->> 'Homepage') LIKE '%github.com%' THEN urls ->> 'Homepage' END,
            CASE WHEN lower(urls ->> 'Code') LIKE '%github.com%' THEN urls ->> 'Code' END,
            CASE WHEN lower(urls ->> 'GitHub') LIKE '%github.com%' THEN urls ->> 'GitHub' END,
-           CASE WHEN json_type(urls) = 'OBJECT' AND len(json_keys(urls)) > 0
-                THEN json_extract_string(urls, '$."' || json_keys(urls)[1] || '"') END,
-           j ->> '$.info.home_page'
+           list_filter(list_transform(json_keys(urls), lambda k: json_extract_string(urls, '$."' || k || '"')),
+                       lambda v: lower(v) LIKE '%github.com%')[1],
+           CASE WHEN lower(j ->> '$.info.home_page') LIKE '%github.com%' THEN j ->> '$.info.home_page' END
        ) AS repository_url_raw,
        coalesce(nullif(trim(j ->> '$.info.author'), ''), nullif(trim(j ->> '$.info.maintainer'), '')) AS publisher,
        coalesce(list_bool_or(list_transform(CAST(json_extract(j, '$.info.classifiers') AS VARCHAR[]),

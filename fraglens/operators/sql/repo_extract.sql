@@ -14,7 +14,7 @@ WITH latest AS (
            END AS repo_url,
            fetched_at, fetch_id, CAST(payload AS JSON) AS j
     FROM latest
-    WHERE source_name = 'github_repos' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
+    WHERE source_name = 'github_repos' AND outcome = 'ok' AND payload IS NOT NULL AND regexp_matches(payload, '\S')
       AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), one AS (
     SELECT * FROM (

@@ -13,7 +13,7 @@ WITH latest AS (
                      || regexp_replace(split_part(split_part(split_part(substr((lower(trim(target)) || '/'), instr((lower(trim(target)) || '/'), 'github.com') + 11), '/', 2), '?', 1), '#', 1), '(\.git)+$', '')
            END AS repo_url,
            fetched_at, fetch_id, outcome,
-           outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> '' AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT' AS parsed,
+           outcome = 'ok' AND payload IS NOT NULL AND regexp_matches(payload, '\S') AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT' AS parsed,
            payload
     FROM latest WHERE source_name = 'openssf_scorecard'
 ), one AS (

@@ -6,7 +6,7 @@ WITH latest AS (
     ) WHERE rn = 1
 ), tracked AS (
     SELECT target AS package_name FROM latest
-    WHERE source_name = 'npm_registry' AND outcome = 'ok' AND payload IS NOT NULL AND trim(payload) <> ''
+    WHERE source_name = 'npm_registry' AND outcome = 'ok' AND payload IS NOT NULL AND regexp_matches(payload, '\S')
       AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
 ), per_day AS (
     SELECT package_name, day, max(downloads) AS downloads FROM daily_downloads

@@ -5,8 +5,8 @@
            count(DISTINCT p.name) AS previous_count,
            count(DISTINCT CASE WHEN f.name IS NOT NULL THEN p.name END) AS kept_count
     FROM (VALUES ('npm'), ('pypi')) e(ecosystem)
-    LEFT JOIN previous p ON p.ecosystem = e.ecosystem
-    LEFT JOIN (SELECT DISTINCT ecosystem, name FROM fresh) f ON f.ecosystem = p.ecosystem AND f.name = p.name
+    LEFT JOIN previous p ON p.ecosystem = e.ecosystem AND p.pos <= 100
+    LEFT JOIN (SELECT DISTINCT ecosystem, name FROM fresh WHERE position <= 100) f ON f.ecosystem = p.ecosystem AND f.name = p.name
     GROUP BY e.ecosystem
 )
 SELECT ecosystem, CAST(previous_count AS BIGINT) AS previous_count, CAST(kept_count AS BIGINT) AS kept_count,

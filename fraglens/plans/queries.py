@@ -178,8 +178,8 @@ def universe_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = _job(spark, tables_dir)
     out = None
     for eco, system in universe.ECOSYSTEM_SYSTEMS.items():
-        prev = universe.universe_list_read(j.latest, eco, j.cfg.universe_size)
-        fresh = universe.top_direct_dependents(j.t.dependency_edges, system, j.cfg.universe_size)
+        prev = universe.universe_list_read(j.latest, eco)
+        fresh = universe.top_direct_dependents(j.t.dependency_edges, system)
         o = universe.universe_overlap(prev, fresh, eco, j.cfg.universe_overlap_threshold)
         out = o if out is None else out.unionByName(o)
     return out

@@ -59,14 +59,14 @@ def _mart_frames(job: WeeklyJob) -> dict[str, DataFrame]:
     }
 
 
-def store_marts(job: WeeklyJob, root: str) -> DataFrame:
-    """Write each mart as its week's partition (replacing only that week); report rows per stored week."""
+def store_marts(job: WeeklyJob, root: str, area: str = "marts") -> DataFrame:
+    """Write each mart as its week's partition of ``area`` (replacing only that week); report rows per stored week."""
     spark = job.spark
     frames = _mart_frames(job)
     for name, df in frames.items():
-        sinks.write_snapshot(df, f"{root}/marts/{name}", STORED_MARTS[name])
+        sinks.write_snapshot(df, f"{root}/{area}/{name}", STORED_MARTS[name])
     reports = [
-        sinks.read_snapshots(spark, f"{root}/marts/{name}", frames[name].schema)
+        sinks.read_snapshots(spark, f"{root}/{area}/{name}", frames[name].schema)
         .groupBy("snapshot_week")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), "snapshot_week", F.col("rows").cast("long"))
@@ -123,29 +123,49 @@ def export_bundle(job: WeeklyJob, root: str) -> DataFrame:
     ).select(F.lit("published").alias("status"), "dataset", "path")
 
 
-def weekly_scoring_run(spark: SparkSession, tables_dir: str, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The whole weekly job: stage, score, store each mart's week, check, gate and publish.
+def record_verdict(job: WeeklyJob, root: str) -> bool:
+    """Store every failure of the week's gate, or one row without a failure; True if the week may be published."""
+    week, failures = job.cfg.snapshot_week, job.gate.count()
+    verdict = job.gate.select(F.lit(week).alias("snapshot_week"), F.lit(False).alias("published"), "failure", "violations")
+    if not failures:
+        verdict = job.spark.createDataFrame([(week, True, None, None)], verdict.schema)
+    sinks.write_snapshot(verdict, f"{root}/gate", ["failure"])
+    return not failures
+
+
+def require_known_states(job: WeeklyJob, root: str) -> None:
+    """Compare the week with the packages listed by hand the week before; store the comparison, then fail on any difference."""
+    listed = job.t.stored_packages.where(
+        (F.col("snapshot_week") == job.cfg.snapshot_week - dt.timedelta(days=7)) & F.col("expected_state").isNotNull())
+    compared = job.store.materialize(checks.known_state_check(listed, job.scores, job.packages), "known_states")
+    week = F.lit(job.cfg.snapshot_week).alias("snapshot_week")
+    sinks.write_snapshot(compared.select(week, "*"), f"{root}/known_states", KEY)
+    checks.fail_on_disagreement(compared)
+
 
-    Every failing check is recorded (the gate table is written) before the
-    export decision.  Returns one row per stored mart week plus the gate
-    outcome.
+def run_week(job: WeeklyJob, root: str) -> DataFrame:
+    """Check and gate a week, then store it: the published marts change only if nothing failed.
+
+    A blocked week's marts go to a separate area, where they can be looked into; the marts and the bundle that the last
+    good week left are kept.  A fixture-mode run also fails if a package listed by hand isn't in its expected state.
+    Returns one row per mart stored for the week: its area (marts or blocked), name and rows.
     """
-    job = WeeklyJob(spark, tables_dir, cfg)
-    root = output_root(spark, tables_dir)
-    stored = store_marts(job, root)
+    week = job.cfg.snapshot_week
     store_payload_audit(job, root)
     store_signal_tables(job, root)
-    sinks.write_universe(job.universe, f"{root}/universe", dt.datetime.combine(cfg.snapshot_week, dt.time()))
-    gate = job.gate
-    sinks.write_snapshot(gate.select(F.lit(cfg.snapshot_week).cast("date").alias("snapshot_week"), "*"),
-                         f"{root}/marts/publish_gate", ["failure"])
+    if job.cfg.mode == "fixture":
+        require_known_states(job, root)
+    area = "marts" if record_verdict(job, root) else "blocked"
+    stored = store_marts(job, root, area).where(F.col("snapshot_week") == week)
+    if area == "marts":
+        sinks.write_universe(job.universe, f"{root}/universe", dt.datetime.combine(week, dt.time()))
     export_bundle(job, root)
-    gate_rows = gate.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("publish_gate").alias("table_name"),
-        F.lit(cfg.snapshot_week).cast("date").alias("snapshot_week"),
-        F.col("n").cast("long").alias("rows"),
-    )
-    return stored.where(F.col("snapshot_week") == F.lit(cfg.snapshot_week).cast("date")).unionByName(gate_rows)
+    return stored.select(F.lit(area).alias("area"), "table_name", "snapshot_week", "rows")
+
+
+def weekly_scoring_run(spark: SparkSession, tables_dir: str, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The whole weekly job over one folder of landed tables: stage, score, check, gate, store and publish."""
+    return run_week(WeeklyJob(spark, tables_dir, cfg), output_root(spark, tables_dir))
 
 
 def snapshot_partition_write(spark: SparkSession, tables_dir: str, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

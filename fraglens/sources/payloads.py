@@ -48,7 +48,7 @@ def payload_status(outcome: str = "outcome", payload: str = "payload"):
     """'empty' (not ok, NULL or blank), 'malformed' (ok but not one JSON object) or 'parsed'."""
     o, p = F.col(outcome), F.col(payload)
     return (
-        F.when((o != "ok") | o.isNull() | p.isNull() | (F.trim(p) == ""), F.lit("empty"))
+        F.when((o != "ok") | o.isNull() | p.isNull() | ~p.rlike(r"\S"), F.lit("empty"))
         .when(~is_json_object(payload), F.lit("malformed"))
         .otherwise(F.lit("parsed"))
     )

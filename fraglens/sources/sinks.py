@@ -7,7 +7,7 @@ documents are JSON lines with explicit nulls, each with its schema file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,16 +45,24 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def without_nan(value: Column, kind: T.DataType) -> Column:
+    """``value`` of type ``kind`` with NULL for every NaN, at any depth of structs, arrays and map values."""
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return F.when(~F.isnan(value), value)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: without_nan(x, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(value, lambda _, x: without_nan(x, kind.valueType))
+    if isinstance(kind, T.StructType):
+        fields = [without_nan(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
 def write_json_dataset(df: DataFrame, path: str) -> None:
-    """JSON lines with explicit nulls and ISO dates; NaN becomes null."""
-    cols = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() in ("double", "float"):
-            cols.append(F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
+    """JSON lines with explicit nulls and ISO dates; NaN becomes null at every level."""
     (
-        df.select(*cols)
+        df.select(*[without_nan(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .option("dateFormat", "yyyy-MM-dd")
