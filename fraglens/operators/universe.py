@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions import normalize_package_name
+from fraglens.plans.storage import RunStore
 from fraglens.sources.payloads import with_status
 
 ECOSYSTEM_SYSTEMS = {"npm": "NPM", "pypi": "PYPI"}
@@ -22,40 +23,55 @@ def latest_edge_snapshot(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("snapshot_at") >= newest_day)
 
 
-def _numbered_top(df: DataFrame, order_cols: list, n: int) -> DataFrame:
-    """Keep the first ``n`` rows in ``order_cols`` order and number them from 1.
+def top_dependents(edges: DataFrame, by: list[str], n: int) -> DataFrame:
+    """The ``n`` names of each ``by`` group with the most distinct direct dependents, ties to the smaller name.
 
-    ``orderBy().limit()`` plans as a top-k (TakeOrderedAndProject), so only
-    ``n`` rows per map task reach the single numbering task.
+    Distinct dependents are expensive to count, edges are cheap, and a name never has more dependents than edges.  So the
+    names with the most edges are counted exactly first, 2 n of them, since repeated edges may have lifted some.  The n-th
+    greatest of these counts is a bar: of all other names, only those with at least as many edges are counted too.
     """
-    top = df.orderBy(*order_cols).limit(n)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
+    if n <= 0:
+        raise ValueError("n must be positive")
+    key, kept = [*by, "name"], RunStore(edges.sparkSession)
+    direct = edges.where((F.col("minimum_depth") == 1) & F.col("name").isNotNull())
+    bounds = kept.materialize(direct.groupBy(*key).agg(F.count(F.lit(1)).alias("edges")), "bounds")
+
+    def counted(names: DataFrame) -> DataFrame:
+        return direct.join(names.select(*key), key, "left_semi").groupBy(*key).agg(
+            F.count_distinct("dependent_name").alias("dependent_count"))
+
+    likely = bounds.withColumn("at", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("edges"), "name")))
+    first = kept.materialize(counted(likely.where(F.col("at") <= 2 * n)), "first")
+    order = Window.partitionBy(*by).orderBy(F.desc("dependent_count"), "name")
+    bar = first.withColumn("at", F.row_number().over(order)).where(F.col("at") <= n).groupBy(*by).agg(
+        F.min("dependent_count").alias("bar"))
+    others = bounds.join(first, key, "left_anti").join(bar, by).where(F.col("edges") >= F.col("bar"))
+    every = first.unionByName(counted(kept.materialize(others.select(*key), "others")))
+    return every.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n).select(
+        *by, F.col("position").cast("int").alias("position"), "name", "dependent_count")
+
 
+def with_ecosystem(edges: DataFrame) -> DataFrame:
+    """The edges of the known systems, with their ecosystem."""
+    systems = F.create_map(*[F.lit(x) for e, s in ECOSYSTEM_SYSTEMS.items() for x in (s, e)])
+    return edges.where(F.col("system").isin(*ECOSYSTEM_SYSTEMS.values())).withColumn("ecosystem", F.element_at(systems, F.col("system")))
 
-def universe_refresh(edges: DataFrame, latest: DataFrame, ecosystem: str, n: int = 100,
-                     threshold: float = 0.95) -> DataFrame:
-    """This week's tracked list for one ecosystem: fresh ranking or, if it overlaps too little, the previous list."""
-    fresh = top_direct_dependents(edges, ECOSYSTEM_SYSTEMS[ecosystem], n).withColumn("ecosystem", F.lit(ecosystem))
+
+def fresh_lists(edges: DataFrame, n: int = 100) -> DataFrame:
+    """The newest snapshot's ranking of every ecosystem, from one pass over the edges."""
+    return top_dependents(with_ecosystem(latest_edge_snapshot(edges)), ["ecosystem"], n)
+
+
+def universe_refresh(fresh: DataFrame, latest: DataFrame, ecosystem: str, n: int = 100, threshold: float = 0.95) -> DataFrame:
+    """This week's tracked list for one ecosystem: its part of ``fresh_lists`` or, if that overlaps too little, the previous list."""
+    fresh = fresh.where(F.col("ecosystem") == ecosystem)
     previous = universe_list_read(latest, ecosystem, n)
     return gate_universe(previous, fresh, universe_overlap(previous, fresh, ecosystem, threshold))
 
 
 def top_direct_dependents(edges: DataFrame, system: str, n: int = 100) -> DataFrame:
-    """Packages of one system ranked by distinct direct dependents in the newest snapshot.
-
-    ``count_distinct`` plans as two aggregations: first on (name,
-    dependent_name), which spreads a hub package over many tasks, then a
-    combinable count per name.
-    """
-    if n <= 0:
-        raise ValueError("n must be positive")
-    latest = latest_edge_snapshot(edges)
-    counts = (
-        latest.where((F.col("system") == system) & (F.col("minimum_depth") == 1) & F.col("name").isNotNull())
-        .groupBy("name")
-        .agg(F.count_distinct("dependent_name").alias("dependent_count"))
-    )
-    top = _numbered_top(counts, [F.col("dependent_count").desc(), F.col("name").asc()], n)
+    """Packages of one system ranked by distinct direct dependents in the newest snapshot."""
+    top = top_dependents(latest_edge_snapshot(edges).where(F.col("system") == system), ["system"], n)
     return top.select("position", "name", "dependent_count")
 
 
@@ -175,3 +191,18 @@ def dependency_signals(universe: DataFrame, registry: DataFrame) -> DataFrame:
         "source_repo_url",
         F.lit(0).cast("long").alias("transitive_vuln_count"),
     )
+
+
+def refresh_lists(previous: DataFrame, fresh: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """The list of each ecosystem after a refresh: the fresh one if it keeps enough of the previous names, else the previous one.
+
+    Both inputs have ecosystem, position, name, dependent_count and refreshed_on.  Adds ``overlap``, the share of the
+    distinct previous names that the fresh list holds; 1.0 without a previous list.
+    """
+    names = previous.select("ecosystem", "name").distinct()
+    held = names.join(fresh.select("ecosystem", "name", F.lit(True).alias("held")).distinct(), ["ecosystem", "name"], "left")
+    shares = F.broadcast(held.groupBy("ecosystem").agg((F.count("held") / F.count(F.lit(1))).alias("overlap")))  # a row per ecosystem
+    columns = ["ecosystem", "position", "name", "dependent_count", "overlap", "refreshed_on"]
+    accepted = fresh.join(shares, "ecosystem", "left").withColumn("overlap", F.coalesce("overlap", F.lit(1.0)))
+    return accepted.where(F.col("overlap") >= threshold).select(*columns).unionByName(
+        previous.drop("overlap").join(shares, "ecosystem").where(F.col("overlap") < threshold).select(*columns))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG
 from fraglens.functions import iso_week_label
-from fraglens.operators import analysis, checks, extract, health, impact, marts, registry, scoring, universe
-from fraglens.plans import run
+from fraglens.operators import analysis, checks, extract, health, impact, marts, registry, scoring, tiers, universe
+from fraglens.plans import history, run
 from fraglens.plans.storage import shared_folder
 from fraglens.plans.weekly import WeeklyJob
 from fraglens.sources import payloads
@@ -175,14 +175,11 @@ def universe_list_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def universe_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    j = _job(spark, tables_dir)
-    out = None
-    for eco, system in universe.ECOSYSTEM_SYSTEMS.items():
-        prev = universe.universe_list_read(j.latest, eco)
-        fresh = universe.top_direct_dependents(j.t.dependency_edges, system)
-        o = universe.universe_overlap(prev, fresh, eco, j.cfg.universe_overlap_threshold)
-        out = o if out is None else out.unionByName(o)
-    return out
+    latest = _latest_of(spark, tables_dir, "universe_list")
+    fresh = universe.fresh_lists(_job(spark, tables_dir).t.dependency_edges)
+    npm, pypi = (universe.universe_overlap(universe.universe_list_read(latest, e), fresh.where(F.col("ecosystem") == e), e)
+                 for e in universe.ECOSYSTEM_SYSTEMS)
+    return npm.unionByName(pypi)
 
 
 def universe_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,3 +510,35 @@ def known_state_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.known_state_check(
         listed, scores.where(week == j.cfg.snapshot_week), packages.where(week == j.cfg.snapshot_week)
     )
+
+
+def dependent_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    j = _job(spark, tables_dir)
+    scores = j.t.stored_scores.where(F.col("snapshot_week") == j.cfg.snapshot_week)
+    return impact.dependent_exposure(j.t.dependency_edges, j.t.package_advisories, j.t.advisories, scores)
+
+
+# -- several weeks -------------------------------------------------------------------
+
+def universe_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, folder = history.stored_tables(spark, tables_dir)
+    cfg = DEFAULT_CONFIG
+    return history.universe_runs(t.dependency_edges, t.landed_payloads, folder, cfg.universe_size, cfg.universe_overlap_threshold)
+
+
+def publication_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, folder = history.stored_tables(spark, tables_dir)
+    return history.publication_replay(t.stored_scores, t.health_log, folder)
+
+
+def tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, folder = history.stored_tables(spark, tables_dir)
+    return history.tier_history(t.stored_scores, folder)
+
+
+def gate_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each risk floor would flag in the anchor week, with the other limits of the flag gate as they are."""
+    j = _job(spark, tables_dir)
+    return tiers.gate_calibration(
+        j.t.stored_scores.where(F.col("snapshot_week") == j.cfg.snapshot_week), j.cfg.min_strong_signals,
+        j.cfg.min_non_release_signals, j.cfg.min_importance_percentile, j.cfg.flag_confidence)

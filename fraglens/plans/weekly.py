@@ -77,15 +77,12 @@ class WeeklyJob:
     def edges(self) -> DataFrame:
         return self.t.dependency_edges
 
-    def universe_for(self, ecosystem: str) -> DataFrame:
-        return universe.universe_refresh(
-            self.edges, self.latest, ecosystem, self.cfg.universe_size,
-            self.cfg.universe_overlap_threshold,
-        )
-
     @cached_property
     def universe(self) -> DataFrame:
-        return self._keep(self.universe_for("npm").unionByName(self.universe_for("pypi")), "universe")
+        fresh = self._keep(universe.fresh_lists(self.edges, self.cfg.universe_size), "fresh_lists")
+        npm, pypi = (universe.universe_refresh(fresh, self.latest, e, self.cfg.universe_size, self.cfg.universe_overlap_threshold)
+                     for e in universe.ECOSYSTEM_SYSTEMS)
+        return self._keep(npm.unionByName(pypi), "universe")
 
     @cached_property
     def deps(self) -> DataFrame:

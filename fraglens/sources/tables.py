@@ -87,6 +87,14 @@ SIGNAL_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Columns of the hand-kept seed files, by table and layout.
+SEED_LAYOUTS: dict[tuple[str, str], T.StructType] = {
+    ("commits", "current"): SIGNAL_SCHEMAS["github_commits"],
+    ("contributors", "current"): SIGNAL_SCHEMAS["github_contributors"],
+    ("commits", "older"): _schema(("repo_url", S), ("last_commit_date", DT), ("commits_last_365d", L)),
+    ("contributors", "older"): _schema(("repo_url", S), ("top_contributor_share_365d", D), ("contributors_last_365d", L)),
+}
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"

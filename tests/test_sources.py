@@ -34,7 +34,7 @@ def test_read_typed_csv_and_conform(spark):
 def test_upgrade_legacy_columns(spark):
     commits = spark.createDataFrame([("https://github.com/o/r", 5)], "repo_url string, commits_last_365d long")
     contrib = spark.createDataFrame([("https://github.com/o/r", 0.5, 4)],
-                                    "repo_url string, top_contributor_share_365d double, contributors_365d long")
+                                    "repo_url string, top_contributor_share_365d double, contributors_last_365d long")
     c, k = seeds.upgrade_legacy_columns(commits, contrib)
     row = c.collect()[0]
     assert (row.top_contributor_share_365d, row.unique_contributors_last_365d) == (0.5, 4)
