@@ -58,14 +58,16 @@ class Tree(NamedTuple):
             todo += [(child, rows[nearest == i]) for i, child in enumerate(self.children[node])]
         return out
 
-    def walk(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves, best bin first."""
-        point, found = np.append(query, 0.0), []
+    def walk(self, query: np.ndarray, visits: int, held: dict[int, int], least: int) -> list[int]:
+        """The first ``visits`` filled leaves, best bin first, and more until they hold ``least`` vectors; ``held`` counts each leaf's."""
+        point, found, total = np.append(query, 0.0), [], 0
         queue = [(0.0, 0)]
-        while queue and len(found) < visits:
+        while queue and (len(found) < visits or total < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
-                found.append(int(self.leaf[node]))
+                if held.get(int(self.leaf[node])):
+                    found.append(int(self.leaf[node]))
+                    total += held[found[-1]]
                 continue
             for child in self.children[node]:
                 heapq.heappush(queue, (float(((self.centres[child] - point) ** 2).sum()), child))
@@ -109,10 +111,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each query's k best vectors, their scores summed in the same order whatever else is compared alongside."""
+    """Each query's k best vectors, ties to the smaller id, scores summed in the same order whatever else is compared alongside."""
     rough = queries @ vectors.T
+    # far above what the order of summation can change, so no vector that may tie with the k-th best is lost
+    margin = 1e-12 * np.abs(queries) @ np.abs(vectors).max(0) if len(vectors) else np.zeros(len(queries))
     for i, row in enumerate(rough):
-        at = np.argpartition(-row, k + 8)[: k + 8] if len(row) > k + 9 else np.arange(len(row))
+        at = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k] - margin[i]) if len(row) > k else np.arange(len(row))
         score = (vectors[at] * queries[i]).sum(1)
         order = np.lexsort((ids[at], -score))[:k]
         yield i, ids[at][order], score[order]
@@ -153,15 +157,15 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     asked = kept.materialize(
         fine.where(is_query).join(nodes.select("v", "node"), "v").select(F.col("vec_id").alias("query_id"), "node"), "asked")
     queries = filed.join(asked.select("node").distinct(), "node", "left_semi").select(F.col("node").alias("query"), "v")
-    visits = _calibrate(filed, queries, tree, k)
-
-    sizes = {r.leaf: -(-r["count"] // BLOCK) for r in filed.groupBy("leaf").count().collect()}
+    held = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().collect()}
+    visits = _calibrate(filed, queries, tree, held, k)
+    sizes = {leaf: -(-n // BLOCK) for leaf, n in held.items()}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            leaves = [[x for x in tree.walk(q, visits) if x in sizes] for q in _matrix(batch["v"])]
+            leaves = [tree.walk(q, visits, held, k + 1) for q in _matrix(batch["v"])]
             yield pa.record_batch({"query": batch["query"], "v": batch["v"], "leaf": pa.array(leaves, pa.list_(pa.int32()))})
 
     visited = kept.materialize(
@@ -200,7 +204,7 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     )
 
 
-def _calibrate(filed: DataFrame, queries: DataFrame, tree: Tree, k: int) -> int:
+def _calibrate(filed: DataFrame, queries: DataFrame, tree: Tree, held: dict[int, int], k: int) -> int:
     """The fewest leaf visits with which the sampled queries find RECALL of their true neighbours."""
     some = [(r.query, np.array(r.v)) for r in bounded_sample(queries, "query", CALIBRATION).collect()]
     if not some:
@@ -220,7 +224,7 @@ def _calibrate(filed: DataFrame, queries: DataFrame, tree: Tree, k: int) -> int:
         filed.mapInArrow(true, "query long, leaf int, score double")
         .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k).select("query", "leaf").toPandas()
     )
-    place = [{leaf: n for n, leaf in enumerate(tree.walk(v, len(tree.children)), 1)} for v in points]
+    place = [{leaf: n for n, leaf in enumerate(tree.walk(v, len(tree.children), held, 0), 1)} for v in points]
     needed = np.sort([place[q][leaf] for q, leaf in zip(nearest["query"], nearest["leaf"])])
     return int(needed[min(len(needed) - 1, int(np.ceil(RECALL * len(needed))))])
 
