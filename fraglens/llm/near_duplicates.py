@@ -30,7 +30,7 @@ SHINGLE = 5
 #: Texts that hold a 5-gram from which on it counts as frequent, and the most frequent ones that are told apart.
 FREQUENT = 200
 FREQUENT_MOST = 100_000
-_KEPT_COUNTS = 1 << 21
+_KEPT_COUNTS = 1 << 20
 _BITS = ("bits0", "bits1", "bits2", "bits3")
 
 
@@ -61,17 +61,18 @@ def _sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's set size and 128-bit set key, and how many of the task's texts hold its more common 5-grams."""
-    pending, waiting = [], 0
+    pending: list[np.ndarray] = []
+    waiting = 0
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
 
     def merge() -> tuple[np.ndarray, np.ndarray]:
-        every = np.concatenate([keys, *pending])
-        weight = np.concatenate([counts, np.ones(len(every) - len(keys), np.int64)])
-        order = np.argsort(every)
-        every, weight = every[order], weight[order]
-        start = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.empty(0, np.int64)
-        weight = np.add.reduceat(weight, start) if len(start) else weight
-        return every[start], weight
+        new, times = np.unique(np.concatenate(pending or [keys[:0]]), return_counts=True)
+        pending.clear()
+        at = np.minimum(np.searchsorted(keys, new), max(0, len(keys) - 1))
+        known = keys[at] == new if len(keys) else np.zeros(len(new), bool)
+        counts[at[known]] += times[known]
+        place = np.searchsorted(keys, new[~known])
+        return np.insert(keys, place, new[~known]), np.insert(counts, place, times[~known])
 
     for batch in batches:
         for first, rows in _sets(batch.column("text")):
@@ -89,7 +90,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting += sum(map(len, rows))
             if waiting > _KEPT_COUNTS:
                 keys, counts = merge()
-                pending, waiting = [], 0
+                waiting = 0
                 if len(keys) > _KEPT_COUNTS:  # what is still single this late can't be common in this task
                     keys, counts = keys[counts > 1], counts[counts > 1]
     keys, counts = merge()

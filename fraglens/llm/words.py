@@ -51,7 +51,7 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def slices(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[Slice]:
+def slices(column: pa.Array, most_bytes: int = 1 << 19) -> Iterator[Slice]:
     """Cuts a text column into runs of whole rows of about ``most_bytes``; NULL reads as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
@@ -92,7 +92,7 @@ def words(part: Slice, kind: np.ndarray = NON_SPACE, fold: bool = False) -> Word
     after = np.concatenate([inside[1:], [False]])
     after[offsets[1:] - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(data)).bit_length()))
     total = np.concatenate([np.zeros(1, _U), np.cumsum((_FOLDED if fold else _EXACT)[data] * up[: len(data)])])
     return Words(start, end, np.searchsorted(offsets, start, "right") - 1, mix((total[end] - total[start]) * down[start]))
 
