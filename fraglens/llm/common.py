@@ -26,9 +26,9 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id isn't among ``ids`` (one column, id)."""
-    ids = small_side(store(docs.sparkSession).materialize(ids.distinct(), "rejected"))
-    return docs.join(ids, F.col("doc_id") == F.col("id"), "left_anti")
+    """The rows of ``docs``, which may have any columns besides doc_id, whose doc_id isn't in the only column of ``ids``."""
+    ids = small_side(store(docs.sparkSession).materialize(ids.toDF("_rejected").distinct(), "rejected"))
+    return docs.join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -32,27 +32,28 @@ def _digest(sha1) -> str:
     return base64.b32encode(sha1.digest()).decode()
 
 
-def _record(fields: list[tuple[str, object]], block: bytes) -> str:
-    lines = [f"{k}: {v}" for k, v in [*fields, ("Content-Length", len(block))] if v is not None]
-    return "\r\n".join(["WARC/1.1", *lines, "", ""]) + block.decode()
+def _record(fields: list[tuple[str, object]], *blocks: bytes | memoryview) -> str:
+    lines = [f"{k}: {v}" for k, v in [*fields, ("Content-Length", sum(map(len, blocks)))] if v is not None]
+    return "\r\n".join(["WARC/1.1", *lines, "", ""]) + "".join(str(b, "utf-8") for b in blocks)
 
 
-def _cut(payload: bytes, size: int) -> Iterator[bytes]:
-    """Chunks of about ``size`` bytes that end between characters."""
-    at = 0
+def _cut(payload: memoryview, size: int) -> list[memoryview]:
+    """Views of about ``size`` bytes that end between characters; nothing is copied."""
+    parts, at = [], 0
     while at < len(payload):
         end = min(len(payload), at + size)
         while end < len(payload) and payload[end] & 0xC0 == 0x80:
             end += 1
-        yield payload[at:end]
+        parts.append(payload[at:end])
         at = end
+    return parts
 
 
 def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", chunk: int = CHUNK) -> None:
     """Writes a record per page (page_id, url, html) into archives in a new ``folder``.
 
     A NULL html is an empty payload.  Of pages with equal payloads, empty ones included, the one with the smallest
-    page_id is the response.  A NULL url is written as the page's URN.
+    page_id is the response.  A NULL url is written as the page's URN.  A page without a page_id is always a response.
     """
     kept = store(pages.sparkSession)
     payload = F.coalesce("html", F.lit(""))
@@ -63,28 +64,39 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", chu
         marks.join(firsts, "sha1").where("page_id <> refers_to").select(F.col("page_id").alias("id"), "refers_to").distinct(),
         "revisits")
 
+    def page_records(page: int | None, url: str | None, payload: memoryview, first: int | None) -> Iterator[str]:
+        name, parts, sha1 = f"urn:page:{'' if page is None else page}", _cut(payload, chunk), hashlib.sha1()
+        for part in parts:
+            sha1.update(part)
+        target = quote(url or name, safe="%/:?#[]@!$&'()*+,;=~")
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+        about = [("WARC-Date", date), ("WARC-Target-URI", target)]
+        parts = parts[:1] if first is not None else parts
+        yield _record([
+            ("WARC-Type", "response" if first is None else "revisit"), ("WARC-Record-ID", f"<{name}>"), *about,
+            ("WARC-Payload-Digest", "sha1:" + _digest(sha1)), ("WARC-Refers-To", None if first is None else f"<urn:page:{first}>"),
+            ("WARC-Profile", None if first is None else PROFILE), ("WARC-Segment-Number", 1 if len(parts) > 1 else None),
+            ("Content-Type", "application/http;msgtype=response"),
+        ], head, *(parts[:1] if first is None else []))
+        for i, part in enumerate(parts[1:], 2):
+            yield _record([
+                ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{name}:{i}>"), *about,
+                ("WARC-Segment-Origin-ID", f"<{name}>"), ("WARC-Segment-Number", i),
+                ("WARC-Segment-Total-Length", len(head) + len(payload) if i == len(parts) else None),
+            ], part)
+
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, size = [], 0
             for page, url, html, first in zip(*(batch.column(c) for c in ("page_id", "url", "html", "refers_to"))):
-                name, first, data = f"urn:page:{page.as_py()}", first.as_py(), (html.as_py() or "").encode()
-                target = quote(url.as_py() or name, safe="%/:?#[]@!$&'()*+,;=~")
-                head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(data)}\r\n\r\n".encode()
-                about = [("WARC-Date", date), ("WARC-Target-URI", target)]
-                digest = ("WARC-Payload-Digest", "sha1:" + _digest(hashlib.sha1(data)))
-                parts = [b""] if first is not None else list(_cut(data, chunk)) or [b""]
-                several = len(parts) > 1
-                rows = [_record([
-                    ("WARC-Type", "response" if first is None else "revisit"), ("WARC-Record-ID", f"<{name}>"), *about, digest,
-                    ("WARC-Refers-To", None if first is None else f"<urn:page:{first}>"),
-                    ("WARC-Profile", None if first is None else PROFILE), ("WARC-Segment-Number", 1 if several else None),
-                    ("Content-Type", "application/http;msgtype=response"),
-                ], head + parts[0])]
-                for i, part in enumerate(parts[1:], 2):
-                    rows.append(_record([
-                        ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{name}:{i}>"), *about,
-                        ("WARC-Segment-Origin-ID", f"<{name}>"), ("WARC-Segment-Number", i),
-                        ("WARC-Segment-Total-Length", len(head) + len(data) if i == len(parts) else None),
-                    ], part))
+                payload = memoryview(html.as_buffer() if html.is_valid else b"")
+                for record in page_records(page.as_py(), url.as_py(), payload, first.as_py()):
+                    rows.append(record)
+                    size += len(record)
+                    if size >= chunk:  # small records travel together, long ones one by one
+                        yield pa.record_batch({"value": rows})
+                        rows, size = [], 0
+            if rows:
                 yield pa.record_batch({"value": rows})
 
     typed = pages.select(F.col("page_id").cast("long"), "url", "html").join(small_side(again), F.col("page_id") == F.col("id"), "left")
@@ -123,7 +135,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
             if fields["warc-type"] != "continuation":
                 head, _, block = block.partition(b"\r\n\r\n")
                 size = next(int(x.split(b":")[1]) for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-                page, chunk, seen, sha1 = int(fields["warc-record-id"][10:-1]), 0, 0, hashlib.sha1()
+                name = fields["warc-record-id"][10:-1]
+                page, chunk, seen, sha1 = int(name) if name else None, 0, 0, hashlib.sha1()
                 kind, url, first = fields["warc-type"], fields["warc-target-uri"], fields.get("warc-refers-to")
             seen += len(block)
             sha1.update(block)
