@@ -155,7 +155,7 @@ def test_template_text_and_boilerplate_go(spark):
     pages += [(20, None, None), (21, "http://one.example/", "<p>only  text"), (22, "http://two.example/", "<article>A</article><p>B</p>")]
     got = {r.page_id: r for r in html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     for i in range(8):
-        assert got[i].text == f"Story x{i} A bolder & x{i} line x{i}"  # text that every page shares is the template's
+        assert got[i].text == f"Story x{i} A bolder & x{i} line x{i} shared"  # the greeting goes, the story's own last line stays
         assert got[i].n_chars == len(got[i].text)
     assert (got[20].text, got[21].text, got[22].text) == ("", "only text", "A")
 
@@ -172,11 +172,26 @@ def test_empty_and_error_pages_leave_the_template(spark):
 
 def test_notices_on_some_pages_go_and_repeated_articles_stay(spark):
     story = "<p>Told {0} times<div class=chart>Chart</div><p>The end"
-    pages = [f"<body><article id=post-{i}><p>Story {i}{'<div class=zone>Down tonight</div>' if i % 2 else ''}</article>" for i in range(20)]
-    pages += [f"<body><article id=post-30>{story.format('many')}</article><p>{i}" for i in range(6)]
+    pages = [f"<body><div id=post-{i}><p>Story {i}{'<div class=zone>Down tonight</div>' if i % 2 else ''}</div>" for i in range(20)]
+    pages += [f"<body><div id=post-30>{story.format('many')}</div>" for i in range(6)]
     assert page_texts(spark, pages) == [f"Story {i}" for i in range(20)] + ["Told many times Chart The end"] * 6
 
 
+@pytest.mark.parametrize("count", [1, 2, 4, 5, 9])
+def test_articles_keep_their_own_headings_however_many_pages_a_host_has(spark, count):
+    story = ("<header><h1>Title</h1></header><h2>Summary</h2><p>Story {0}</p><div class='search-results-explained'>Found {0}</div>"
+             "<div class='share-buttons'>Share</div><footer>Tags</footer>")
+    marked = [f"<body><div>Our site</div><article>{story.format(i)}</article></body>" for i in range(count)]
+    assert page_texts(spark, marked) == [f"Title Summary Story {i} Found {i}" for i in range(count)]
+
+
+@pytest.mark.parametrize("count", [2, 5, 9])
+def test_the_template_finds_articles_that_nothing_marks(spark, count):
+    pages = [f"<body><div class=top>Our site</div><div class=text><h2>Summary</h2><p>Story {i}</div><div class=end>Call us</div></body>" for i in range(count)]
+    assert page_texts(spark, pages) == [f"Summary Story {i}" for i in range(count)]
+    assert html_text.main_text(pages[0], set()) == "Our site Summary Story 0 Call us"
+
+
 def test_names_around_the_article_keep_it():
     story = "<h1>Title</h1><p>A story of some length.</p><div class=share>Share it</div>"
     for page in (f'<body class="sidebar-left"><nav>Home</nav><article>{story}</article></body>',
