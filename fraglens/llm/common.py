@@ -10,14 +10,30 @@ from fraglens.plans.storage import RunStore
 #: Most rows of (id) or (id, small value) that are sent to every executor; beyond it the same join shuffles.
 BROADCAST_ROWS = 1_000_000
 
+#: Rows that Spark and a Python worker exchange at a time while a table is stored.
+BATCH_ROWS = 1_000
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def store(spark: SparkSession) -> RunStore:
+class TextStore(RunStore):
+    """Stores tables as its base does, but hands texts to Python workers in small batches, since both sides hold a whole one."""
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(BATCH_ROWS))
+        try:
+            return super().materialize(df, name)
+        finally:
+            self.spark.conf.set(key, before)
+
+
+def store(spark: SparkSession) -> TextStore:
     """A run folder under the shared checkpoint folder for tables that are read more than once."""
-    return RunStore(spark)
+    return TextStore(spark)
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

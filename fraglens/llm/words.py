@@ -65,6 +65,7 @@ def slices(column: pa.Array, most_bytes: int = 1 << 19) -> Iterator[Slice]:
         last = min(last, len(column))
         yield Slice(first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # idle workers would keep what the batch took
 
 
 @lru_cache(maxsize=2)
