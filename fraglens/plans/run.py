@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
 from fraglens.operators import checks, health, recovery, scoring
-from fraglens.plans.export_contracts import CONTRACTS, check_document, check_nested_signals
+from fraglens.plans.export_contracts import CONTRACTS, check_document
 from fraglens.plans.storage import shared_folder
 from fraglens.plans.weekly import WeeklyJob
 from fraglens.sources import payloads, seeds, sinks
@@ -240,7 +240,4 @@ def export_contract_check(job: WeeklyJob) -> DataFrame:
         "source_health": job.source_health,
         "weekly_summary": job.summary,
     }
-    out = check_nested_signals(job.details)
-    for contract in CONTRACTS:
-        out = out.unionByName(check_document(docs[contract.name], contract))
-    return out
+    return reduce(DataFrame.unionByName, [check_document(docs[name], name, ddl) for name, ddl in CONTRACTS.items()])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fraglens.config import DEFAULT_CONFIG
 from fraglens.operators import activity, checks, extract, marts
 from fraglens.plans import run
+from fraglens.plans.export_contracts import check_document
 from fraglens.sources import sinks
 from tests.test_flagged_week import SCORES, T, job
 
@@ -125,3 +126,13 @@ def test_a_package_in_another_state_than_listed_fails(spark, job):
     bad = spark.createDataFrame([("npm", "a", "flagged", True), ("npm", "calm", "excluded_too_new", None)], columns)
     with pytest.raises(ValueError, match="1 packages aren't in their expected state: npm calm"):
         checks.fail_on_disagreement(checks.known_state_check(bad, job.scores, job.packages))
+
+
+def test_contract_rules_hold_at_every_level(spark):
+    ddl = "n int, s struct<status: string not null, parts: array<struct<contribution: double not null, count: bigint>>>"
+    rows = [(1, ("ok", [(5.0, 1), (100.0, None)])), (None, None), (-1, ("ok", None)), (2, (None, [(None, -1)])), (3, ("OK", [(1.0, 0), (101.0, -2)]))]
+    df = spark.createDataFrame(rows, ddl.replace(" not null", ""))
+    got = {r.check_name: r.violations for r in check_document(df, "doc", ddl).collect()}
+    assert got == {"schema_matches": 0, "non_negative:n": 1, "required:s.status": 1, "enum:s.status": 1, "required:s.parts.contribution": 1,
+                   "range:s.parts.contribution": 1, "non_negative:s.parts.count": 2}
+    assert [tuple(r) for r in check_document(df.drop("n"), "doc", ddl).collect()] == [("doc", "schema_matches", 1)]
