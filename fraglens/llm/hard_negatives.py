@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.llm.common import bounded_sample, store
@@ -176,6 +176,7 @@ class Index:
         total = rows.count()
         sample = bounded_sample(rows, "vec_id", SAMPLE).toPandas()
         size = len(sample.v[0])
+        self.vector = rows.schema["v"].dataType.simpleString()
         # doubles hold whole numbers up to 2 ** 53 exactly and multiply much faster
         self.kind = kind = np.float64 if size * float(greatest) ** 2 < 2**53 else np.int64
         self.seen = (np.array(sample.v.tolist(), kind), sample.label.to_numpy())
@@ -195,7 +196,7 @@ class Index:
                     yield pa.record_batch({"page": pages, "n": counts, "low": pa.array(boxes.low.tolist(), pa.list_(pa.int64())),
                                            "high": pa.array(boxes.high.tolist(), pa.list_(pa.int64()))})
 
-        self.filed = self.kept.materialize(rows.mapInArrow(file, f"{rows._jdf.schema().toDDL()}, page int"), "filed")
+        self.filed = self.kept.materialize(rows.mapInArrow(file, f"vec_id long, label long, v {self.vector}, page int"), "filed")
         parts = self.kept.materialize(self.filed.mapInArrow(surround, "page int, n long, low array<long>, high array<long>"), "parts")
         edges = (
             parts.select("page", F.posexplode(F.arrays_zip("low", "high")).alias("at", "edge")).groupBy("page", "at")
@@ -233,7 +234,7 @@ class Index:
                         "page", pa.array([pages[row].tolist() for row in opened], pa.list_(pa.int32())))
 
         routed = asked.select("ask", "label", "v", "low", "high").mapInArrow(
-            route, f"{asked.select('ask', 'label', 'v', 'low', 'high')._jdf.schema().toDDL()}, floor long, page array<int>")
+            route, f"ask long, label long, v {self.vector}, low long, high long, floor long, page array<int>")
         routed = self.kept.materialize(routed.withColumn("page", F.explode("page")), f"routed-{name}")
         askers = {r.page: r["count"] for r in routed.groupBy("page").count().collect()}
         cut = [(p, -(-n // BLOCK), -(-askers[p] // BLOCK)) for p, n in self.sizes.items() if p in askers]
