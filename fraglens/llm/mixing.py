@@ -1,8 +1,9 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
 Every source is a shuffled stream of words cut into blocks of equal length.  The mix is a row of slots; the van der
-Corput sequence spreads each source's slots evenly over it, in any part of it, because point i falls into a source's
-share of the cumulative weights.  The r-th slot of a source takes its r-th block, starting over when a source ends.
+Corput sequence spreads each source's slots evenly over it, in any part of it, because slot i's point falls into a
+source's share of the cumulative weights.  The points are ranked first, so a share of b blocks gets exactly b slots.  The
+r-th slot of a source takes its r-th block, starting over when a source ends.
 """
 
 from __future__ import annotations
@@ -58,10 +59,10 @@ def schedule(sources: DataFrame) -> DataFrame:
     slots = shares.agg(F.sum("blocks")).first()[0] or 0
     bits = max(1, (slots - 1).bit_length()) if slots else 1
     cell = lambda c: F.floor(c * _CELLS / F.lit(max(1, slots)))
-    points = sources.sparkSession.range(slots).select(
-        F.col("id").alias("slot"),
-        (F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("double") * slots / (1 << bits)).alias("point"),
-    )
+    # the points in ascending order, each with the slot that it belongs to: the bits of one are the other's, reversed
+    points = sources.sparkSession.range(1 << bits).select(
+        "id", F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long").alias("slot")).where(F.col("slot") < slots)
+    points = running_total(points, [], ["id"], F.lit(1), "point", bucket=F.floor(F.col("id") * 1024 / F.lit(1 << bits)))
     shares = shares.withColumn("high", F.col("low") + F.col("blocks")).withColumn(
         "cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
     placed = points.withColumn("cell", cell(F.col("point"))).join(shares, "cell").where("point >= low and point < high")
@@ -102,11 +103,9 @@ def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("from", F.greatest("low", F.col("block") * BLOCK))
         .withColumn("to", F.least("high", (F.col("block") + 1) * BLOCK))
     )
-    last = whole.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
-    # a source whose points came out a few short has its last blocks behind the schedule's end
-    mixed = pieces.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("rank")), "left")
+    mixed = pieces.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("rank")))
     return mixed.select(
-        F.coalesce("slot", F.col("block") + last).alias("slot"), "source", "doc_id", "pass",
+        "slot", "source", "doc_id", "pass",
         (F.col("from") - F.col("low")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"),
     ), sized
 
@@ -124,8 +123,8 @@ def repeat(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document, with its source's size and target."""
+    """How many words the mix's slots take of every document, the first such slot, and its source's size and target."""
     pieces, sized = mix(table(spark, tables_dir, "documents"))
-    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     return sized.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")

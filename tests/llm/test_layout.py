@@ -39,6 +39,13 @@ def test_mix_meets_targets_and_repeats_at_most_twice(spark):
         assert abs(by_source[r.source] - r.target) < 1 and r.target <= 2 * r.source_size
     goal = sum({r.source: r.target for r in sizes.values()}.values())
     assert goal == pytest.approx(1.5 * sum(r.size for r in sizes.values()))
+    filled = Counter()
+    for p in pieces:
+        filled[p.slot, p.source] += p.n_words
+    assert sorted(slot for slot, _ in filled) == list(range(len(filled)))  # each slot holds one block, and none is left out
+    for source, n in by_source.items():
+        own = [filled[s] for s in sorted(filled, key=lambda s: s[0]) if s[1] == source]
+        assert own[:-1] == [mixing.BLOCK] * (len(own) - 1) and sum(own) == n
     again, _ = mixing.mix(texts(spark, rows[::-1]))
     assert sorted(map(str, again.collect())) == sorted(map(str, pieces))
 
@@ -49,7 +56,7 @@ def test_schedule_spreads_each_source(spark):
     assert sorted(s.slot for s in slots) == list(range(500))
     for source, share in (("a", 0.6), ("b", 0.2), (None, 0.2)):
         own = sorted((s.slot, s.rank) for s in slots if s.source == source)
-        assert [r for _, r in own] == list(range(len(own)))
+        assert [r for _, r in own] == list(range(round(share * 500)))
         for end in (50, 125, 250, 400):
             assert abs(sum(s < end for s, _ in own) - share * end) < 10
 
