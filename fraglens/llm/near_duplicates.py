@@ -32,6 +32,8 @@ FREQUENT = 200
 FREQUENT_MOST = 100_000
 _KEPT_COUNTS = 1 << 20
 _BITS = ("bits0", "bits1", "bits2", "bits3")
+#: Tasks that look through the texts of one pair of frequent 5-grams, which a third of all texts may hold.
+_SHARES = 64
 
 
 #: Set size from which 256 bits are too few to tell sets apart, so that a wider bitmap is kept as well.
@@ -131,9 +133,10 @@ def _signatures(frequent: np.ndarray):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, rows in _sets(batch.column("text")):
-                keys, at, doc, size = [], [], [], []
+                keys, at, doc, size, share = [], [], [], [], []
                 for i, grams in enumerate(rows):
-                    for key, place in of(grams) if len(grams) else ():
+                    for paired, (key, place) in enumerate(of(grams) if len(grams) else ()):
+                        share.append(np.full(len(key), 1 + ids[first + i] % _SHARES if paired else 0, np.int32))
                         keys.append(key)
                         at.append(place)
                         doc.append(np.full(len(key), ids[first + i]))
@@ -141,7 +144,8 @@ def _signatures(frequent: np.ndarray):
                 if keys:
                     yield pa.record_batch({
                         "signature": np.concatenate(keys).view(np.int64), "doc": np.concatenate(doc),
-                        "n": np.concatenate(size), "at": np.concatenate(at).astype(np.int32)})
+                        "n": np.concatenate(size), "at": np.concatenate(at).astype(np.int32),
+                        "share": np.concatenate(share)})
 
     return run
 
@@ -220,16 +224,18 @@ def join(docs: DataFrame) -> DataFrame:
     single = texts.join(small_side(kept.materialize(copies, "copies")), F.col("doc_id") == F.col("id"), "left_anti")
 
     index = single.mapInArrow(_signatures(frequent.shingle.to_numpy(np.int64)[::-1].view(np.uint64).copy()),
-                              "signature long, doc long, n int, at int")
-    group = Window.partitionBy("signature")
+                              "signature long, doc long, n int, at int, share int")
+    # single 5-grams that one text holds go at once; pairs of frequent ones, which may be hot, are only counted below
     index = kept.materialize(
-        index.withColumn("texts", F.count("*").over(group)).withColumn("pivot", F.min(F.struct("at", "n", "doc")).over(group))
-        .where("texts > 1").drop("texts"), "index")
-    index = index.select("signature", "doc", "n", "at", F.col("pivot.doc").alias("to"), F.col("pivot.n").alias("m"),
-                         F.col("pivot.at").alias("place"))
+        index.withColumn("texts", F.count("*").over(Window.partitionBy("signature", "share")))
+        .where("texts > 1 or share > 0").drop("texts", "share"), "index")
+    pivots = (
+        index.groupBy("signature").agg(F.min(F.struct("at", "n", "doc")).alias("pivot"), F.count("*").alias("texts"))
+        .where("texts > 1").select("signature", F.col("pivot.doc").alias("to"), F.col("pivot.n").alias("m"), F.col("pivot.at").alias("place"))
+    )
     maps = nodes.select("node", F.col("n").alias("size"), *_BITS)
     pairs = (
-        index.where("doc <> to").where(_can_link("n", "at", "m", "place"))
+        index.join(pivots, "signature").where("doc <> to").where(_can_link("n", "at", "m", "place"))
         .select(F.least("doc", "to").alias("a"), F.greatest("doc", "to").alias("b")).distinct()
         .join(maps, F.col("a") == F.col("node")).drop("node")
         .join(maps.select(*[F.col(c).alias(f"other_{c}") for c in maps.columns]), F.col("b") == F.col("other_node"))
@@ -242,8 +248,9 @@ def join(docs: DataFrame) -> DataFrame:
     named = (
         index.select("signature", "doc", "n", "at").join(roots, F.col("doc") == F.col("node"), "left")
         .select("signature", "doc", "n", "at", F.coalesce("root", "doc").alias("part"))
-        .withColumn("split", F.min("part").over(group) < F.max("part").over(group)).where("split").drop("split")
     )
+    split = named.groupBy("signature").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last")
+    named = named.join(split.select("signature"), "signature", "left_semi")
     named = kept.materialize(named.join(nodes.select(F.col("node").alias("doc"), *_BITS), "doc"), "open")
     other = named.select("signature", F.col("doc").alias("to"), F.col("n").alias("m"), F.col("at").alias("place"),
                          F.col("part").alias("other"), *[F.col(b).alias(f"other_{b}") for b in _BITS])

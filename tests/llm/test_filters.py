@@ -130,5 +130,14 @@ def test_near_duplicate_components(spark, monkeypatch, frequent):
     assert got == components_by_hand(rows)
 
 
+def test_a_passage_in_every_text_ties_nothing_together(spark):
+    """A notice of 200 words stands in 2,000 texts; those with the same second notice are near copies, others aren't."""
+    shared = prose(900, 200)
+    rows = [(i, " ".join(shared + prose(901 + i % 20, 200) + [f"{i}a", f"{i}b"])) for i in range(2000)]
+    rows += [(3000 + i, " ".join(shared[:60] + prose(2000 + i, 80))) for i in range(500)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.join(docs(spark, rows)).collect()}
+    assert got == {i: i % 20 if i < 2000 else i for i, _ in rows}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.join(docs(spark, [])).count() == 0
