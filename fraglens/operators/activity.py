@@ -28,7 +28,7 @@ from fraglens.functions import (
 from fraglens.operators.ranking import count_below_within
 
 
-def _repo_key(c: str = "repo_url") -> Column:
+def repo_key(c: str = "repo_url") -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
@@ -36,13 +36,11 @@ def _window(c: str, t: dt.date, days: int) -> Column:
     return (F.col(c) >= ts_lit(t - dt.timedelta(days=days))) & (F.col(c) < ts_lit(t))
 
 
-def commit_identities(commits: DataFrame) -> DataFrame:
-    """One row per (repository, sha) with an author key and an effective commit time.
+def commit_rows(commits: DataFrame) -> DataFrame:
+    """Every commit row's repository, sha, author key and effective time.
 
     The key is the first non-blank of ``user:<login>``, ``email:<email>``,
-    ``name:<trimmed name>``, lower-cased.  Repeated copies of a commit
-    collapse; the aggregation key includes the sha, so a hot repository
-    spreads over many reducers.
+    ``name:<trimmed name>``, lower-cased.
     """
     key = F.lower(
         F.coalesce(
@@ -51,14 +49,22 @@ def commit_identities(commits: DataFrame) -> DataFrame:
             F.concat(F.lit("name:"), F.trim(blank_to_null("author_name"))),
         )
     )
-    rows = commits.select(
-        _repo_key().alias("repo_url"),
+    return commits.select(
+        repo_key().alias("repo_url"),
         "sha",
         key.alias("author_key"),
         F.coalesce("authored_at", "committed_at").alias("commit_at"),
     )
+
+
+def commit_identities(commits: DataFrame) -> DataFrame:
+    """One row per (repository, sha) with an author key and an effective commit time.
+
+    Repeated copies of a commit collapse; the aggregation key includes the
+    sha, so a hot repository spreads over many reducers.
+    """
     return (
-        rows.groupBy("repo_url", "sha")
+        commit_rows(commits).groupBy("repo_url", "sha")
         .agg(F.min(F.struct("commit_at", "author_key")).alias("c"))
         .select("repo_url", "sha", "c.author_key", "c.commit_at")
     )
@@ -90,13 +96,17 @@ def commit_activity(
     per_author = ids.groupBy("repo_url", "author_key").agg(
         F.count(F.lit(1)).alias("n"), F.max("commit_at").alias("last_at")
     )
+    return activity_of_authors(commits.select(repo_key().alias("repo_url")).distinct(), per_author, cap)
+
+
+def activity_of_authors(repos: DataFrame, per_author: DataFrame, cap: int | None = None) -> DataFrame:
+    """``commit_activity`` of ``repos`` from the commits ``n`` and the latest time ``last_at`` of each author."""
     per_repo = per_author.groupBy("repo_url").agg(
         F.sum("n").alias("commits"),
         F.count("author_key").alias("authors"),
         F.max(F.when(F.col("author_key").isNotNull(), F.col("n"))).alias("top"),
         F.max("last_at").alias("last_at"),
     )
-    repos = commits.select(_repo_key().alias("repo_url")).distinct()
     df = repos.join(per_repo, "repo_url", "left").select(
         "repo_url",
         "last_at",
@@ -125,7 +135,7 @@ def contributor_concentration(contributions: DataFrame, cap: int | None = None)
     (share NULL, count 0).
     """
     pos = F.col("contributions") > 0
-    agg = contributions.groupBy(_repo_key().alias("repo_url")).agg(
+    agg = contributions.groupBy(repo_key().alias("repo_url")).agg(
         F.count_if(pos).alias("n"),
         F.max(F.when(pos, F.col("contributions"))).alias("top"),
         F.sum(F.when(pos, F.col("contributions"))).alias("total"),
@@ -150,7 +160,7 @@ def release_cadence(releases: DataFrame, snapshot_week: dt.date, days: int = 365
     t = F.lit(snapshot_week).cast("date")
     d = F.to_date(F.coalesce("published_at", "created_at"))
     kept = ~F.coalesce(F.col("draft"), F.lit(False)) & d.isNotNull() & (d < t)
-    rows = releases.select(_repo_key().alias("repo_url"), F.when(kept, d).alias("d"), "tag_name")
+    rows = releases.select(repo_key().alias("repo_url"), F.when(kept, d).alias("d"), "tag_name")
     agg = rows.groupBy("repo_url").agg(
         F.count_if((F.col("d") >= F.date_sub(t, days)) & (F.col("d") < t)).alias("last"),
         F.count_if((F.col("d") >= F.date_sub(t, 2 * days)) & (F.col("d") < F.date_sub(t, days))).alias("prior"),
@@ -168,27 +178,31 @@ def release_cadence(releases: DataFrame, snapshot_week: dt.date, days: int = 365
     )
 
 
-def eligible_issues(issues: DataFrame, snapshot_week: dt.date, days: int = 180) -> DataFrame:
-    """Issues opened by outsiders in [T-days, T): no pull requests, bots or maintainers.
-
-    One row per (repository, number); differing copies keep the earliest.
-    """
-    keep = (
+def outside_issue(snapshot_week: dt.date, days: int = 180) -> Column:
+    """Whether an outsider opened the issue in [T-days, T): no pull request, bot or maintainer."""
+    return (
         _window("created_at", snapshot_week, days)
         & ~F.coalesce(F.col("is_pull_request"), F.lit(False))
         & ~is_bot("user_type", "user_login")
         & ~is_maintainer("author_association")
     )
+
+
+def eligible_issues(issues: DataFrame, snapshot_week: dt.date, days: int = 180) -> DataFrame:
+    """Issues opened by outsiders in [T-days, T): no pull requests, bots or maintainers.
+
+    One row per (repository, number); differing copies keep the earliest.
+    """
     return (
-        issues.where(keep)
-        .groupBy(_repo_key().alias("repo_url"), "number")
+        issues.where(outside_issue(snapshot_week, days))
+        .groupBy(repo_key().alias("repo_url"), "number")
         .agg(F.min(F.struct("created_at", "user_login")).alias("i"))
         .select("repo_url", "number", "i.created_at", "i.user_login")
     )
 
 
-def first_maintainer_response(eligible: DataFrame, comments: DataFrame, snapshot_week: dt.date) -> DataFrame:
-    """Days from each eligible issue to the first reply by a non-bot maintainer other than its author.
+def first_replies(eligible: DataFrame, comments: DataFrame, snapshot_week: dt.date) -> DataFrame:
+    """Adds ``reply_at``: when a non-bot maintainer other than its author first replied to each eligible issue.
 
     Comments are first reduced to one row per (issue, maintainer login) with
     its earliest time, so an issue with a very long thread joins only a
@@ -200,17 +214,26 @@ def first_maintainer_response(eligible: DataFrame, comments: DataFrame, snapshot
         & is_maintainer("author_association")
         & ~is_bot("user_type", "user_login")
     )
-    per_login = c.groupBy(_repo_key().alias("repo_url"), "number", F.col("user_login").alias("login")).agg(
+    per_login = c.groupBy(repo_key().alias("repo_url"), "number", F.col("user_login").alias("login")).agg(
         F.min("created_at").alias("reply_at")
     )
     by_other = F.when(F.col("login") != F.col("user_login"), F.col("reply_at"))
-    first = (
+    return (
         eligible.join(per_login, ["repo_url", "number"], "left")
-        .groupBy("repo_url", "number", "created_at").agg(F.min(by_other).alias("reply_at"))
+        .groupBy(*eligible.columns).agg(F.min(by_other).alias("reply_at"))
     )
+
+
+def response_days(replied: DataFrame) -> DataFrame:
+    """Days from each issue to its first reply; NULL without one."""
     secs = F.unix_micros("reply_at") / F.lit(1e6) - F.unix_micros("created_at") / F.lit(1e6)
     days = F.when(F.col("reply_at").isNotNull(), F.greatest(F.lit(0.0), secs / F.lit(86400.0)))
-    return first.select("repo_url", "number", days.alias("response_days"))
+    return replied.select("repo_url", "number", days.alias("response_days"))
+
+
+def first_maintainer_response(eligible: DataFrame, comments: DataFrame, snapshot_week: dt.date) -> DataFrame:
+    """Days from each eligible issue to the first reply by a non-bot maintainer other than its author."""
+    return response_days(first_replies(eligible, comments, snapshot_week))
 
 
 def exact_median(df: DataFrame, key: list[str], value: str, out: str) -> DataFrame:
@@ -237,7 +260,7 @@ def issue_responsiveness(issues: DataFrame, eligible: DataFrame, responses: Data
 
     No eligible issues gives 0 and 0.0; eligible issues without replies give a NULL median.
     """
-    repos = issues.select(_repo_key().alias("repo_url")).distinct()
+    repos = issues.select(repo_key().alias("repo_url")).distinct()
     counts = eligible.groupBy("repo_url").agg(F.count(F.lit(1)).alias("n"))
     med = exact_median(responses, ["repo_url"], "response_days", "median")
     return (
@@ -332,7 +355,7 @@ def repo_signal_rollup(
     """
     usable = (
         outcomes.where(F.col("source_name") == "github_commits")
-        .groupBy(_repo_key("target").alias("repo_url"))
+        .groupBy(repo_key("target").alias("repo_url"))
         .agg(F.max(F.coalesce("usable", F.lit(False))).alias("is_usable"))
     )
     df = (

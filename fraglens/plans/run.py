@@ -186,11 +186,12 @@ def snapshot_backfill(spark: SparkSession, tables_dir: str, weeks: int = 3,
 
     Ages and event windows end at each week, and source health lowers no
     confidence, since past fetch outcomes say nothing about landed history.
+    Event tables are read once, whatever the number of weeks.
     Weeks outside the range stay as stored.  A broken score rule in any week
     stops the run before anything is written.
     """
     job = WeeklyJob(spark, tables_dir, replace(cfg, mode="fixture"))
-    past = [job.for_past_week(job.cfg.with_week(cfg.snapshot_week - dt.timedelta(days=7 * i))) for i in range(weeks)]
+    past = job.for_weeks([cfg.snapshot_week - dt.timedelta(days=7 * i) for i in range(weeks)])
     broken = reduce(DataFrame.unionByName, [
         checks.score_invariant_checks(p.scores_unrounded)
         .where("violations > 0")

@@ -7,6 +7,7 @@ first asked for, which runs Spark jobs; the others stay lazy.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
 from fraglens.functions import ts_lit
-from fraglens.operators import activity, checks, extract, health, marts, registry, scoring, universe
+from fraglens.operators import activity, checks, daily, extract, health, marts, registry, scoring, universe
 from fraglens.plans.storage import RunStore
 from fraglens.sources.payloads import latest_fetch_per_target, payload_status
 from fraglens.sources.tables import Tables
@@ -28,16 +29,31 @@ class WeeklyJob:
         self.t = Tables(spark, tables_dir)
         self.store = RunStore(spark)
 
-    def for_past_week(self, cfg: ScoringConfig) -> WeeklyJob:
-        """The job of an earlier week over the same landed tables.
+    def for_weeks(self, weeks: list[dt.date]) -> list[WeeklyJob]:
+        """The jobs of ``weeks`` over the same landed tables, which are read once for all of them.
 
-        Payloads have no history, so the stored ones are shared; dependency
-        edges that were recorded from that week on are left out.
+        Event tables are reduced to days that the weeks share.  Payloads have
+        no history, so the stored ones are shared too; dependency edges that
+        were recorded from a week on are left out of it.
         """
-        past = WeeklyJob(self.spark, self.tables_dir, cfg)
-        past.latest, past.repos, past.scorecards = self.latest, self.repos, self.scorecards
-        past.edges = self.t.dependency_edges.where(F.col("snapshot_at") < ts_lit(cfg.snapshot_week))
-        return past
+        cfg, first, last = self.cfg, min(weeks), max(weeks)
+        commits = self._keep(daily.commit_days(self.t.commit_log, first, last, cfg.commit_days), "commit_days")
+        releases = self._keep(daily.release_days(self.t.repo_releases), "release_days")
+        issues = self._keep(
+            daily.answered_issues(self.t.repo_issues, self.t.issue_comments, first, last, cfg.issue_days), "answered_issues")
+        downloads = self._keep(daily.download_days(self.t.daily_downloads, first, last, cfg.download_days), "download_days")
+        contributors = self._keep(self.contributor_concentration, "contributor_concentration")
+        jobs = []
+        for week in weeks:
+            past = WeeklyJob(self.spark, self.tables_dir, cfg.with_week(week))
+            past.latest, past.repos, past.scorecards = self.latest, self.repos, self.scorecards
+            past.edges = self.t.dependency_edges.where(F.col("snapshot_at") < ts_lit(week))
+            past.daily_downloads, past.contributor_concentration = downloads, contributors
+            past.commit_activity = daily.commit_activity(commits, week, cfg.commit_days, cfg.commit_cap)
+            past.release_cadence = daily.release_cadence(releases, week, cfg.release_days)
+            past.issue_responsiveness = daily.issue_responsiveness(issues, week, cfg.issue_days)
+            jobs.append(past)
+        return jobs
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.materialize(df, name)
@@ -65,10 +81,14 @@ class WeeklyJob:
     def scorecards(self) -> DataFrame:
         return self._keep(extract.scorecard_extract(self.latest), "scorecards")
 
+    @cached_property
+    def daily_downloads(self) -> DataFrame:
+        return self.t.daily_downloads
+
     @cached_property
     def registry(self) -> DataFrame:
         return self._keep(registry.registry_staging(
-            self.latest, self.t.daily_downloads, self.cfg.snapshot_week, self.cfg.download_days,
+            self.latest, self.daily_downloads, self.cfg.snapshot_week, self.cfg.download_days,
             self.cfg.pypi_download_factor,
         ), "registry")
 
