@@ -278,12 +278,12 @@ def source_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the health log into the latest status per (week, source).
 
     The stream's checkpoint and result live in the shared checkpoint folder,
-    keyed by the input folder and its first log file, so a rerun resumes where
+    keyed by the input folder and its oldest log file, so a rerun resumes where
     the last one stopped, and a log that was replaced in place is read anew.
     """
     base = shared_folder(spark)
     log = spark.read.parquet(f"{tables_dir.rstrip('/')}/health_log.parquet")
-    version = log.agg(F.max(F.struct("_metadata.file_modification_time", "_metadata.file_size"))).first()[0]
+    version = log.agg(F.min(F.struct("_metadata.file_modification_time", "_metadata.file_size"))).first()[0]
     tag = hashlib.sha1(f"{tables_dir.rstrip('/')} {version}".encode()).hexdigest()[:12]
     # The glob also picks up log files appended later next to the first one.
     log_files = f"{tables_dir.rstrip('/')}/health_log*.parquet"

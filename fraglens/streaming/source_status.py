@@ -2,10 +2,12 @@
 
 The health log is read as an append stream.  A streaming aggregation keeps,
 per (week, source), the parsed line with the greatest seq in the state
-store, so a late line with a lower seq never replaces a newer one.  After
-each micro-batch the full state (one row per week and source) replaces the
-result table.  The checkpoint location makes a restarted query resume after
-the last processed batch.
+store, so a late line with a lower seq never replaces a newer one.  Each
+micro-batch writes only the sources that it brought lines of, into a folder
+of its own; a reader merges these by taking each source's greatest seq.  So a
+batch costs what it changes, not what is known, and one that is repeated after
+a failure replaces its own folder.  The checkpoint location makes a restarted
+query resume after the last processed batch.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ def run_source_status_stream(spark: SparkSession, log_path: str, state_folder: s
                              max_files_per_trigger: int = 1) -> DataFrame:
     """Process every line available under ``log_path`` and return the current status table.
 
-    ``state_folder`` holds the streaming checkpoint and the result table; it
-    must be on shared storage so that a restart on another machine resumes.
+    ``state_folder`` holds the streaming checkpoint and the changes of each
+    batch; it must be on shared storage so that a restart on another machine resumes.
     """
     stream = (
         spark.readStream.schema(TABLE_SCHEMAS["health_log"])
@@ -41,17 +43,18 @@ def run_source_status_stream(spark: SparkSession, log_path: str, state_folder: s
         .parquet(log_path)
     )
     status = latest_status_per_week(parse_health_lines(stream))
-    result_path = f"{state_folder}/result"
+    changes = f"{state_folder}/changes"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(result_path)
+        # few rows, so one file a batch keeps the folder quick to read
+        batch.select(*RESULT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
     query = (
-        status.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{state_folder}/checkpoint")
+        status.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{state_folder}/changes-checkpoint")
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(result_path).select(*RESULT_COLUMNS)
+    return latest_status_per_week(spark.read.schema(status.schema).parquet(changes))

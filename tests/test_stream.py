@@ -7,6 +7,7 @@ import json
 
 from fraglens.plans import queries
 from fraglens.sources.tables import TABLE_SCHEMAS
+from fraglens.streaming.source_status import run_source_status_stream
 
 T = dt.date(2026, 4, 20)
 
@@ -31,3 +32,23 @@ def test_stream_keeps_the_newest_trusted_line(spark, tmp_path):
     assert _status(spark, tmp_path) == {"osv": (5, "ok"), "deps_dev": (6, "ok")}
     _write(spark, tmp_path / "health_log.parquet", [(1, line("osv", "degraded"))])
     assert _status(spark, tmp_path) == {"osv": (3, "failed"), "deps_dev": (6, "ok")}
+
+
+def test_a_batch_writes_only_the_sources_it_changes(spark, tmp_path):
+    log, state = tmp_path / "log", tmp_path / "state"
+    _write(spark, log / "one", [(i, {"source_name": f"source-{i}", "status": "ok"}) for i in range(20)])
+    assert run_source_status_stream(spark, f"{log}/*", str(state)).count() == 20
+    _write(spark, log / "two", [(30, {"source_name": "source-3", "status": "failed"})])
+    got = {r.source_name: r.status for r in run_source_status_stream(spark, f"{log}/*", str(state)).collect()}
+    assert len(got) == 20 and {name for name, status in got.items() if status == "failed"} == {"source-3"}
+    written = spark.read.parquet(f"{state}/changes").groupBy("batch").count().collect()
+    assert sorted(r["count"] for r in written) == [1, 20]
+
+
+def test_a_file_added_to_the_log_folder_resumes_the_stream(spark, tmp_path):
+    line = lambda status: {"source_name": "osv", "status": status}
+    _write(spark, tmp_path / "health_log.parquet", [(1, line("ok"))])
+    assert _status(spark, tmp_path) == {"osv": (1, "ok")}
+    lines = spark.createDataFrame([(2, T, json.dumps(line("failed")))], TABLE_SCHEMAS["health_log"])
+    lines.coalesce(1).write.mode("append").parquet(str(tmp_path / "health_log.parquet"))
+    assert _status(spark, tmp_path) == {"osv": (2, "failed")}
