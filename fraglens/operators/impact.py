@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fraglens.functions import normalize_ecosystem, normalize_package_name, ordinal
 from fraglens.operators.activity import advisory_links, commit_identities, commit_window
-from fraglens.operators.joins import join_shared_values
+from fraglens.operators.joins import join_shared_values, repeated_meetings
 from fraglens.operators.universe import ECOSYSTEM_SYSTEMS, latest_edge_snapshot, with_ecosystem
+from fraglens.plans.storage import RunStore
 
 KEY = ["ecosystem", "package_name"]
 PACKAGE_SOURCES = ("npm_registry", "pypi_registry", "deps_dev", "osv")
@@ -20,43 +21,30 @@ SEVERITIES = ("LOW", "MODERATE", "HIGH", "CRITICAL")
 def advisory_reach(links: DataFrame, advisories: DataFrame, edges: DataFrame) -> DataFrame:
     """Per advisory: packages it affects and distinct packages that depend on those directly.
 
-    Most advisories affect one package, whose dependents are counted once per
-    package.  Only advisories with several packages join the dependents
-    themselves, because one dependent may use more than one of them.
+    Dependents are counted once per package.  An advisory's count is the sum over its packages, less the dependents that
+    use more than one of them.
     """
     affected = links.select(
         "advisory_id",
         normalize_ecosystem("ecosystem").alias("ecosystem"),
         normalize_package_name("package_name", "ecosystem").alias("package_name"),
     ).distinct()
-    totals = affected.groupBy("advisory_id").agg(
-        F.count(F.lit(1)).alias("affected_packages"), *[F.min(c).alias(c) for c in KEY]
-    )
-    ecosystem = F.lit(None).cast("string")
-    for name, system in ECOSYSTEM_SYSTEMS.items():
-        ecosystem = F.when(F.col("system") == system, F.lit(name)).otherwise(ecosystem)
     direct = (
-        latest_edge_snapshot(edges)
+        with_ecosystem(latest_edge_snapshot(edges))
         .where((F.col("minimum_depth") == 1) & F.col("name").isNotNull())
-        .select(ecosystem.alias("ecosystem"), "name", "dependent_name")
-        .where(F.col("ecosystem").isNotNull())
         .select("ecosystem", normalize_package_name("name", "ecosystem").alias("package_name"), "dependent_name")
         .join(affected, KEY, "left_semi")
         .distinct()
     )
+    direct = RunStore(edges.sparkSession).materialize(direct, "direct")
     per_package = direct.groupBy(*KEY).agg(F.count(F.lit(1)).alias("dependents"))
-    single = totals.where("affected_packages = 1").join(per_package, KEY, "left")
-    several = totals.where("affected_packages > 1").select("advisory_id", "affected_packages")
-    joint = (
-        affected.join(several, "advisory_id", "left_semi")
-        .join(direct, KEY)
-        .select("advisory_id", "ecosystem", "dependent_name")
-        .distinct()
-        .groupBy("advisory_id")
-        .agg(F.count(F.lit(1)).alias("dependents"))
+    repeats = repeated_meetings(affected, direct, ["advisory_id"], ["ecosystem", "dependent_name"], KEY)
+    counted = (
+        affected.join(per_package, KEY, "left")
+        .groupBy("advisory_id").agg(F.count(F.lit(1)).alias("affected_packages"), F.sum("dependents").alias("dependents"))
+        .join(repeats, "advisory_id", "left")
+        .withColumn("dependents", F.col("dependents") - F.coalesce("repeats", F.lit(0)))
     )
-    columns = ["advisory_id", "affected_packages", "dependents"]
-    counted = single.select(*columns).unionByName(several.join(joint, "advisory_id", "left").select(*columns))
     level = F.upper("severity")
     level = F.when(level == "MEDIUM", F.lit("MODERATE")).otherwise(level)
     details = advisories.select("advisory_id", F.when(level.isin(*SEVERITIES), level).alias("severity"), "published_at")
