@@ -170,40 +170,37 @@ def source_gap_impact(outcomes: DataFrame, registry: DataFrame, importance: Data
 def dependent_exposure(edges: DataFrame, links: DataFrame, advisories: DataFrame, scores: DataFrame) -> DataFrame:
     """Per package that depends on others: the advisories and the flagged packages that reach it.
 
-    ``scores`` holds one week.  An advisory counts as indirect if no direct dependency has it.  Most advisories affect a single package,
-    so their number is added up from one count per dependency.  Only those that affect several are told apart by dependent.
+    ``scores`` holds one week.  An advisory counts as indirect if no direct dependency has it.  Advisories are counted once per
+    package and added up over the dependencies, less those that reach a dependent through more than one of them.
     """
     key = ["ecosystem", "dependent_name"]
+    affected = advisory_links(links)
+    level = F.upper(F.trim("severity"))
+    rank = ordinal(F.when(level == "MEDIUM", "MODERATE").otherwise(level), SEVERITIES)
+    warned = affected.join(advisories.select("advisory_id", rank.alias("rank")), "advisory_id", "left").groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("own"), F.max("rank").alias("rank"))
+    flagged = scores.where("flagged").groupBy(*KEY).agg(F.max("risk_score").alias("risk"))
+    facts = warned.join(flagged, KEY, "full").select(*KEY, F.struct("own", "rank", "risk").alias("facts"))
     used = (
         with_ecosystem(latest_edge_snapshot(edges)).where(F.col("name").isNotNull())
         .groupBy("ecosystem", normalize_package_name("name", "ecosystem").alias("package_name"), "dependent_name")
         .agg(F.max(F.col("minimum_depth") == 1).alias("direct"))
     )
-    level = F.upper(F.trim("severity"))
-    rank = ordinal(F.when(level == "MEDIUM", "MODERATE").otherwise(level), SEVERITIES)
-    affected = advisory_links(links).join(advisories.select("advisory_id", rank.alias("rank")), "advisory_id", "left")
-    several = affected.groupBy("ecosystem", "advisory_id").agg(F.count(F.lit(1)).alias("packages"))
-    affected = affected.join(several, ["ecosystem", "advisory_id"])
-    warned = affected.groupBy(*KEY).agg(
-        F.count_if(F.col("packages") == 1).alias("own"), F.max("rank").alias("rank"),
-        F.collect_set(F.when(F.col("packages") > 1, F.col("advisory_id"))).alias("shared"))
-    flagged = scores.where("flagged").groupBy(*KEY).agg(F.max("risk_score").alias("risk"))
-    facts = warned.join(flagged, KEY, "full").select(*KEY, F.struct("own", "rank", "shared", "risk").alias("facts"))
+    used = RunStore(edges.sparkSession).materialize(used, "used")
     sizes = used.groupBy(*KEY).agg(F.count(F.lit(1)).alias("users"))
     reached = join_shared_values(used, facts.join(sizes, KEY), "ecosystem", "package_name", "facts", "users", F.col("dependent_name"))
     reached = reached.where("facts is not null").select(*key, "package_name", "direct", "facts.*")
-    single = reached.groupBy(*key).agg(
-        F.sum("own").alias("own"), F.sum(F.when(~F.col("direct"), F.col("own"))).alias("own_indirect"), F.max("rank").alias("rank"),
+    reached = reached.groupBy(*key).agg(
+        F.sum("own").alias("own"), F.sum(F.when(F.col("direct"), F.col("own"))).alias("own_direct"), F.max("rank").alias("rank"),
         F.count("risk").alias("flagged_dependencies"),
         F.min(F.when(F.col("risk").isNotNull(), F.struct((-F.col("risk")).alias("least"), "package_name"))).alias("riskiest"))
-    shared = (
-        reached.select(*key, "direct", F.explode("shared").alias("advisory_id"))
-        .groupBy(*key, "advisory_id").agg(F.max("direct").alias("direct"))
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("shared"), F.count_if(~F.col("direct")).alias("shared_indirect"))
-    )
-    total = lambda *cs: sum((F.coalesce(c, F.lit(0)) for c in cs), F.lit(0)).cast("long")
+    for name, dependencies in (("again", used), ("again_direct", used.where("direct"))):
+        repeats = repeated_meetings(dependencies, affected, key, ["ecosystem", "advisory_id"], KEY)
+        reached = reached.join(repeats.withColumnRenamed("repeats", name), key, "left")
+    less = lambda n, again: F.coalesce(n, F.lit(0)) - F.coalesce(again, F.lit(0))
+    total = less("own", "again")
     worst = F.element_at(F.array(*[F.lit(s) for s in SEVERITIES]), F.col("rank") + 1)
-    return single.join(shared, key, "left").select(
-        *key, total("own", "shared").alias("advisories"), total("own_indirect", "shared_indirect").alias("indirect_advisories"),
+    return reached.select(
+        *key, total.alias("advisories"), (total - less("own_direct", "again_direct")).alias("indirect_advisories"),
         F.when(F.col("rank").isNotNull(), worst).alias("worst_severity"), "flagged_dependencies",
         F.col("riskiest.package_name").alias("riskiest_dependency"))

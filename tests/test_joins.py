@@ -35,3 +35,7 @@ def test_popular_packages_are_not_paired_with_all_their_advisories(spark):
     edges = edges.unionByName(edges.where("dependent_name = 'd0'").withColumn("minimum_depth", F.lit(1)))
     reach = impact.advisory_reach(links, details, edges).groupBy("affected_packages", "direct_dependents").count().collect()
     assert [tuple(r) for r in reach] == [(2, n, n)]
+    scores = spark.createDataFrame([], "ecosystem string, package_name string, flagged boolean, risk_score double")
+    exposure = impact.dependent_exposure(edges, links, details, scores)
+    exposure = exposure.groupBy("advisories", "indirect_advisories", "worst_severity").count().collect()
+    assert [tuple(r) for r in exposure] == [(n, 0, "HIGH", n)]
