@@ -2,9 +2,8 @@
 
 A text's score is the log-likelihood ratio of its hashed byte n-grams between two multinomials, one over trusted
 texts and one over the whole corpus, divided by the number of n-grams.  The corpus counts cover every document.
-The trusted side is fitted on the texts that ``labels`` marks as good (a bounded sample of them).  The threshold lies as
-far below a low quantile of their scores as the median lies above it, so that clean text passes; the same inputs always
-give the same verdicts.
+The trusted side is fitted on all texts that ``labels`` marks as good.  The threshold lies as far below a low quantile of
+their scores as the median lies above it, so that clean text passes; the same inputs always give the same verdicts.
 """
 
 from __future__ import annotations
@@ -16,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.llm.common import bounded_sample, table
+from fraglens.llm.common import small_side, store, table
 from fraglens.llm.words import NON_NEWLINE, NON_SPACE, Slice, mix, per_row, repeated, slices, windows, words
 
 GRAM = 3
 BUCKETS = 1 << 16
-#: Most trusted documents that the target model and the threshold are fitted on.
-TRUSTED_DOCS = 50_000
 #: The quantile of the trusted documents' scores that the threshold is set by.
 TRUSTED_LOW = 0.002
+#: Steps per unit of score that the quantiles are told apart by, so that their memory doesn't grow with the documents.
+STEPS = 10_000
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WINDOW = 8
 
@@ -96,8 +95,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     Without trusted texts every weight is 0 and every text is kept.
     """
-    good = bounded_sample(labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct(), "_id", TRUSTED_DOCS)
-    flagged = docs.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("_id"), "left")
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct()
+    good = small_side(store(docs.sparkSession).materialize(good, "trusted"))
+    flagged = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_id"), "left")
     flagged = flagged.select("text", F.col("_id").isNotNull().alias("trusted"))
     counts = (
         flagged.mapInArrow(_count_grams, "bucket long, corpus long, trusted long")
@@ -116,7 +116,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
                 yield pa.record_batch({"score": _mean(weights, part)})
 
     trusted = flagged.where("trusted and length(text) > 0").select("text").mapInArrow(scores, "score double")
-    low, median = trusted.agg(F.percentile("score", F.lit(TRUSTED_LOW)), F.percentile("score", F.lit(0.5))).first()
+    steps = trusted.groupBy((F.floor(F.col("score") * STEPS) / STEPS).alias("score")).agg(F.count(F.lit(1)).alias("n"))
+    low, median = steps.agg(F.percentile("score", F.lit(TRUSTED_LOW), F.col("n")), F.percentile("score", F.lit(0.5), F.col("n"))).first()
     return weights, 2 * low - median if low is not None else 0.0
 
 

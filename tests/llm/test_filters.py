@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fraglens.llm import near_duplicates, quality, toxicity
 
@@ -57,6 +58,14 @@ def test_quality_without_labels_or_rows(spark):
     assert quality.rate(docs(spark, []), none).count() == 0
 
 
+def test_quality_is_fitted_on_every_trusted_text(spark):
+    """If all texts are trusted, trusted and corpus n-grams are equally frequent, however many texts there are."""
+    ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    texts = ids.withColumn("text", F.concat_ws(" ", F.sha1(F.col("doc_id").cast("string")), F.lit("made up")))
+    weights, least = quality.fit(texts, ids.withColumn("quality", F.lit(1)))
+    assert not weights.any() and least == 0
+
+
 def test_segments_are_the_maximal_ones():
     """A segment is maximal if no other start or end within it scores higher; compared with all segments."""
     rng = np.random.RandomState(5)
