@@ -1,7 +1,7 @@
 """Main text of web pages, by their article elements or else by deducing each host's page template.
 
-A page that marks its article keeps all of it but the menus, footers, adverts, forms, comments and the like inside.  On
-other pages the template decides.  Pages of a host are filled-in copies of templates.  Elements (with the elements around
+The template decides which elements hold a page's article.  Where a page marks articles, each counts as one element: it
+stays or goes as a whole, but for the menus, footers, adverts, forms, comments and the like inside.  Pages of a host are filled-in copies of templates.  Elements (with the elements around
 them) and the text blocks inside them are the tokens; tokens that occur in the same pages form a class.  A text that nests
 in an element and occurs wherever the element does belongs to the template, be it on all pages or, like a notice, on some.
 A class that also holds text of a slot isn't a template but an article that several pages carry.  Elements that hold nothing
@@ -100,16 +100,16 @@ def _tokens(page: str) -> Iterator[tuple[re.Match[str], int]]:
         i = last + 1
 
 
-def blocks(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
-    """The paths of all containers, and each text block as (path, text, set aside, inside the content element).
+def blocks(page: str) -> tuple[list[str], list[tuple[str, str, bool, str]]]:
+    """The paths of all containers, and each text block as (path, text, set aside, path of the content element around it).
 
     A path is a digest of the element and the path around it, so deep nesting doesn't lengthen it.
 
     Words in names may also describe the page around a content element.  So they don't count on html and body, and if they
     set aside every content element and the most text with them, the content elements in the largest such part stay.
     """
-    # name, path, path of the innermost element that sets aside, inside a content element that this one doesn't part from it
-    stack: list[tuple[str, str, str, bool]] = [("", "", "", False)]
+    # name, path, path of the innermost element that sets aside, path of the content element that this one doesn't part from it
+    stack: list[tuple[str, str, str, str]] = [("", "", "", "")]
     depth: Counter[str] = Counter()  # open containers by name
     paths, found, text, at = [], [], [], 0
 
@@ -144,10 +144,10 @@ def blocks(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
             path = xxhash.xxh64_hexdigest(f"{path}/{name}.{role}")
         aside, content = stack[-1][2:]
         if _set_aside(name, names, content):
-            aside, content = path, False
+            aside, content = path, ""
         paths.append(path)
         if not token[4].endswith("/"):
-            stack.append((name, path, aside, content or name in CONTENT))
+            stack.append((name, path, aside, content or (path if name in CONTENT else "")))
             depth[name] += 1
     text.append(page[at:])
     end()
@@ -165,22 +165,20 @@ def _key(path: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}") >> 1
 
 
-def _candidates(page: str) -> tuple[list[tuple[str, str]], bool]:
-    """The blocks (path, text) that may be an article's, and whether the page marks them as one."""
+def _candidates(page: str) -> list[tuple[str, str]]:
+    """The blocks that may be an article's: the element that stays or goes with each, and its text."""
     found = [b for b in blocks(page)[1] if not b[2]]
-    marked = [b for b in found if b[3]]
-    return [b[:2] for b in marked or found], bool(marked)
+    return [(content, text) for _, text, _, content in found if content] or [b[:2] for b in found]
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page without a marked article: its elements that hold text (inside 0) and its texts with the element around them, each once."""
+    """Per page: its elements that hold text (inside 0) and its texts with the element around them, each once."""
     for batch in batches:
         hosts, rows = [], []
         for host, text in zip(batch.column("host"), batch.column("html")):
             text = text.as_py() or ""
             number = xxhash.xxh64_intdigest(text) >> 28
-            candidates, marked = _candidates(text)
-            found = set() if marked else {(_key(path), _key(path, joined)) for path, joined in candidates}
+            found = {(_key(path), _key(path, joined)) for path, joined in _candidates(text)}
             own = [(0, element, number) for element in {element for element, _ in found}] + [(*f, number) for f in found]
             rows += own
             hosts += [host.as_py()] * len(own)
@@ -210,8 +208,8 @@ def templates(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str, template: set[int]) -> str:
     """The page's article, or the text of its slots; blocks are joined by one space."""
-    found, marked = _candidates(page)
-    slots = {path for path, text in found if marked or _key(path, text) not in template}
+    found = _candidates(page)
+    slots = {path for path, text in found if _key(path, text) not in template}
     # pages that are copies of each other have nothing but template
     return " ".join(text for path, text in found if path in slots or not slots)
 

@@ -199,6 +199,13 @@ def test_the_template_finds_articles_that_nothing_marks(spark, count):
     assert html_text.main_text(pages[0], set()) == "Our site Summary Story 0 Call us"
 
 
+def test_template_decides_between_marked_articles(spark):
+    """A made-up offer that every page marks as an article is template; a page with nothing else keeps it."""
+    offer = "<body><div class=lead><article>Our offer</article></div>"
+    pages = [f"{offer}<article><h2>Summary</h2>Story {i}</article>" for i in range(9)] + [offer]
+    assert page_texts(spark, pages) == [f"Summary Story {i}" for i in range(9)] + ["Our offer"]
+
+
 def test_names_around_the_article_keep_it():
     story = "<h1>Title</h1><p>A story of some length.</p><div class=share>Share it</div>"
     for page in (f'<body class="sidebar-left"><nav>Home</nav><article>{story}</article></body>',
