@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark import TaskContext
+
 from fraglens.plans import queries
 from fraglens.sources.tables import TABLE_SCHEMAS
+from fraglens.streaming import source_status
 from fraglens.streaming.source_status import run_source_status_stream
 
 T = dt.date(2026, 4, 20)
@@ -52,3 +55,13 @@ def test_a_file_added_to_the_log_folder_resumes_the_stream(spark, tmp_path):
     lines = spark.createDataFrame([(2, T, json.dumps(line("failed")))], TABLE_SCHEMAS["health_log"])
     lines.coalesce(1).write.mode("append").parquet(str(tmp_path / "health_log.parquet"))
     assert _status(spark, tmp_path) == {"osv": (2, "failed")}
+
+
+def test_changes_are_made_in_many_tasks_and_kept_in_one_file(spark, tmp_path):
+    def task(batches):
+        for batch in batches:
+            yield batch.assign(id=TaskContext.get().taskAttemptId())
+
+    source_status.write_changes(spark.range(0, 8, 1, 8).mapInPandas(task, "id long"), f"{tmp_path}/changes")
+    assert spark.read.parquet(f"{tmp_path}/changes").distinct().count() == 8
+    assert len(list(tmp_path.glob("changes/*.parquet"))) == 1
