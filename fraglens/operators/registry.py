@@ -16,7 +16,6 @@ from fraglens.functions import (
     registry_url,
 )
 from fraglens.operators.extract import (
-    npm_package_extract,
     pypi_records,
     pypi_scaled_downloads,
     trailing_npm_downloads,
@@ -47,14 +46,19 @@ def stub_package_flags(latest: DataFrame) -> DataFrame:
     return reg.select("ecosystem", "raw_name", is_stub_name("raw_name", "ecosystem").alias("is_stub_types"))
 
 
-def registry_staging(latest: DataFrame, daily_downloads: DataFrame, snapshot_week: dt.date,
-                     download_days: int = 90, pypi_factor: int = 3) -> DataFrame:
+def pypi_with_downloads(latest: DataFrame, factor: int = 3) -> DataFrame:
+    """The PyPI records with their estimated downloads."""
+    return pypi_records(latest).join(pypi_scaled_downloads(latest, factor), "package_name", "left")
+
+
+def registry_staging(latest: DataFrame, npm: DataFrame, pypi: DataFrame, daily_downloads: DataFrame, snapshot_week: dt.date,
+                     download_days: int = 90) -> DataFrame:
     """Both registries as one table keyed by (ecosystem, normalised package name).
 
+    ``npm`` and ``pypi`` hold the records extracted from ``latest``.  Both should be stored: ``npm`` is read twice.
     Packages whose latest fetch is not an ok, parsable document are absent.
     If two raw spellings normalise to one key, the later fetch wins.
     """
-    npm = npm_package_extract(latest)
     npm_dl = trailing_npm_downloads(daily_downloads, npm, latest, snapshot_week, download_days)
     npm_rows = npm.join(npm_dl, "package_name", "left").select(
         F.lit("npm").alias("ecosystem"),
@@ -68,7 +72,6 @@ def registry_staging(latest: DataFrame, daily_downloads: DataFrame, snapshot_wee
         "publisher",
         "downloads_90d",
     )
-    pypi = pypi_records(latest).join(pypi_scaled_downloads(latest, pypi_factor), "package_name", "left")
     pypi_rows = pypi.select(
         F.lit("pypi").alias("ecosystem"),
         F.col("package_name").alias("raw_name"),

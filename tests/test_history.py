@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from fraglens.operators import tiers, universe
 from fraglens.plans import history
+from fraglens.plans.weekly import WeeklyJob
 from fraglens.sources import seeds
 from fraglens.sources.tables import SEED_LAYOUTS, TABLE_SCHEMAS
+from tests.conftest import data_dir
 
 D = [dt.date(2026, 4, d) for d in (6, 13, 20)]
 EDGES = "snapshot_at timestamp, system string, name string, dependent_name string, minimum_depth int"
@@ -126,3 +128,9 @@ def test_seed_files_of_both_layouts_in_one_folder(spark, tmp_path):
         "y": ("older", dt.date(2025, 12, 31), 3, 0.25, 4, 0.25, 4)}
     only = seeds.seed_files(spark, str(tmp_path / "old.csv"), SEED_LAYOUTS)
     assert only["commits", "current"].count() == 0 and only["commits", "older"].count() == 1
+
+
+def test_weeks_share_the_extracted_packages(spark):
+    job = WeeklyJob(spark, data_dir("odd"))
+    for past in job.for_weeks(D[1:]):
+        assert past.npm_packages is job.npm_packages and past.pypi_records is job.pypi_records
