@@ -109,7 +109,7 @@ def registry_staging(latest: DataFrame, npm: DataFrame, pypi: DataFrame, daily_d
     )
     value_cols = [c for c in REGISTRY_COLUMNS if c not in ("ecosystem", "package_name")]
     return (
-        staged.groupBy("ecosystem", "package_name")
+        staged.groupBy("package_name", "ecosystem")
         .agg(F.max_by(F.struct(*value_cols), F.struct("fetched_at", "fetch_id")).alias("r"))
         .select("ecosystem", "package_name", *[F.col(f"r.{c}").alias(c) for c in value_cols])
     )

@@ -64,3 +64,16 @@ def test_exact_median_on_a_hot_key(spark):
         n = len(vals)
         expected = (vals[(n - 1) // 2] + vals[n // 2]) / 2.0
         assert got[g] == pytest.approx(expected)
+
+
+def test_ranking_reads_its_input_once(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.createDataFrame([(g, float(v)) for g, v, _ in _rows()], "g string, v double").write.parquet(source)
+    df = spark.read.parquet(source)
+    counted = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    for ranked in (
+        exact_median(df, ["g"], "v", "m"),
+        count_below_within(counted, ["g"], "v", "c"),
+        row_number_within(counted, ["g"], [F.col("v").asc()], "n"),
+    ):
+        assert not [f for f in ranked.inputFiles() if source in f]

@@ -48,6 +48,22 @@ def test_canonical_repo_urls(spark):
     assert all(r.c == r.c2 for r in again)
 
 
+def test_repository_url_endings(spark):
+    expected = {
+        "github.com/o/r.git.git": "https://github.com/o/r",
+        "github.com/o/r.git?x=a/b#c": "https://github.com/o/r",
+        "github.com/o/r.gitx/tree\n": "https://github.com/o/r.gitx",
+        "github.com/ o/r ": "https://github.com/o/r",
+        "github.com/o/.git": None,
+        "github.com/o/r\n": None,
+        "github.com/o /r": None,
+        "github.com/o": None,
+        "github.com.example/o/r github.com/o/r": None,
+    }
+    df = spark.createDataFrame([(u,) for u in expected], "u string").select("u", canonical_repo_url("u").alias("c"))
+    assert {r.u: r.c for r in df.collect()} == expected
+
+
 def test_package_keys_and_links(spark):
     df = spark.createDataFrame(
         [("PyPI ", " Foo__Bar.baz "), ("npm", "@Types/Node"), ("pypi", "a-._b")], "e string, n string"
