snapshot_backfill: run the steps that weeks have in common once

Symptom: snapshot_backfill read its tables again for each of its three weeks, although nearly all of their rows were the same.
Evidence: on the tenfold tables (local session, 6 cores, event log) the query read 24.7 million rows in 508 jobs. Edges were ranked three times, and the staged registry, the advisory counts and the source grades were made three times. Each week read every author's commit days twice.
Fix: The newest edge snapshots of all weeks are ranked in one pass. Registry, advisory counts, fetch targets and source grades are made once, and a week only adds its own npm downloads. Commits and releases of all weeks are summed up in one pass, and days that lie in every week's window count as one day.
Effect: at 1 GB of input CPU 1826 -> 1941 s, shuffle 4.74 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.83 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 515 -> 393 MB; at 6 GB of input CPU 5962 -> 4820 s, shuffle 33.21 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 26.83 -> 14.62 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 2009 -> 1451 s, shuffle 4.60 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.79 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 515 -> 393 MB.

@@ -100,16 +100,21 @@ def commit_activity(
     return activity_of_authors(commits.select(repo_key().alias("repo_url")).distinct(), per_author, cap)
 
 
-def activity_of_authors(repos: DataFrame, per_author: DataFrame, cap: int | None = None) -> DataFrame:
-    """``commit_activity`` of ``repos`` from the commits ``n`` and the latest time ``last_at`` of each author."""
-    per_repo = per_author.groupBy("repo_url").agg(
+def activity_of_authors(repos: DataFrame | None, per_author: DataFrame, cap: int | None = None,
+                        by: tuple[str, ...] = ("repo_url",)) -> DataFrame:
+    """``commit_activity`` of ``repos`` from the commits ``n`` and the latest time ``last_at`` of each author.
+
+    Without ``repos`` it is that of every ``by`` group of authors.
+    """
+    per_repo = per_author.groupBy(*by).agg(
         F.sum("n").alias("commits"),
         F.count("author_key").alias("authors"),
         F.max(F.when(F.col("author_key").isNotNull(), F.col("n"))).alias("top"),
         F.max("last_at").alias("last_at"),
     )
-    df = repos.join(per_repo, "repo_url", "left").select(
-        "repo_url",
+    df = per_repo if repos is None else repos.join(per_repo, list(by), "left")
+    df = df.select(
+        *by,
         "last_at",
         F.coalesce("commits", F.lit(0)).alias("commits"),
         F.coalesce("authors", F.lit(0)).alias("authors"),
@@ -118,7 +123,7 @@ def activity_of_authors(repos: DataFrame, per_author: DataFrame, cap: int | None
     share = F.when(F.col("commits") > 0, F.round(F.col("top") / F.col("commits"), 4))
     capped = F.lit(False) if cap is None else F.col("commits") >= F.lit(cap)
     return df.select(
-        "repo_url",
+        *by,
         F.to_date("last_at").alias("last_commit_date"),
         F.when(capped, F.lit(cap).cast("long")).otherwise(F.col("commits")).cast("long").alias("commits_last_365d"),
         F.when(capped, F.lit(0).cast("long")).otherwise(F.col("authors")).cast("long").alias(

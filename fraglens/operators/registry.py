@@ -52,12 +52,12 @@ def pypi_with_downloads(latest: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def registry_staging(latest: DataFrame, npm: DataFrame, pypi: DataFrame, daily_downloads: DataFrame, snapshot_week: dt.date,
-                     download_days: int = 90) -> DataFrame:
+                     download_days: int = 90, columns: tuple[str, ...] = REGISTRY_COLUMNS) -> DataFrame:
     """Both registries as one table keyed by (ecosystem, normalised package name).
 
     ``npm`` and ``pypi`` hold the records extracted from ``latest``.  Both should be stored: ``npm`` is read twice.
     Packages whose latest fetch is not an ok, parsable document are absent.
-    If two raw spellings normalise to one key, the later fetch wins.
+    If two raw spellings normalise to one key, the later fetch wins; ``columns`` may ask for its ``raw_name`` too.
     """
     npm_dl = trailing_npm_downloads(daily_downloads, npm, latest, snapshot_week, download_days)
     npm_rows = npm.join(npm_dl, "package_name", "left").select(
@@ -94,6 +94,7 @@ def registry_staging(latest: DataFrame, npm: DataFrame, pypi: DataFrame, daily_d
     staged = rows.select(
         "ecosystem",
         normalize_package_name("raw_name", "ecosystem").alias("package_name"),
+        "raw_name",
         "latest_version",
         "first_release_date",
         "latest_release_date",
@@ -107,7 +108,7 @@ def registry_staging(latest: DataFrame, npm: DataFrame, pypi: DataFrame, daily_d
         "fetched_at",
         "fetch_id",
     )
-    value_cols = [c for c in REGISTRY_COLUMNS if c not in ("ecosystem", "package_name")]
+    value_cols = [c for c in columns if c not in ("ecosystem", "package_name")]
     return (
         staged.groupBy("package_name", "ecosystem")
         .agg(F.max_by(F.struct(*value_cols), F.struct("fetched_at", "fetch_id")).alias("r"))
@@ -115,6 +116,13 @@ def registry_staging(latest: DataFrame, npm: DataFrame, pypi: DataFrame, daily_d
     )
 
 
+def with_npm_downloads(staged: DataFrame, npm_downloads: DataFrame) -> DataFrame:
+    """``registry_staging``'s rows with ``raw_name`` as they are in another week: only the downloads of npm packages differ."""
+    totals = npm_downloads.select(F.lit("npm").alias("ecosystem"), F.col("package_name").alias("raw_name"), F.col("downloads_90d").alias("_total"))
+    downloads = F.when(F.col("ecosystem") == "npm", F.col("_total")).otherwise(F.col("downloads_90d"))
+    return staged.join(totals, ["ecosystem", "raw_name"], "left").withColumn("downloads_90d", downloads).select(*REGISTRY_COLUMNS)
+
+
 def repo_fetch_targets(registry: DataFrame) -> DataFrame:
     """Distinct canonical repository URLs the run must fetch repository data for."""
     return registry.where(F.col("repository_url").isNotNull()).select(F.col("repository_url").alias("repo_url")).distinct()

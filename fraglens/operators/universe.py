@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraglens.functions import normalize_package_name
+from fraglens.functions import normalize_package_name, ts_lit
 from fraglens.plans.storage import RunStore
 from fraglens.sources.payloads import with_status
 
 ECOSYSTEM_SYSTEMS = {"npm": "NPM", "pypi": "PYPI"}
 
 
-def latest_edge_snapshot(edges: DataFrame) -> DataFrame:
-    """Edges dated on the UTC day of the newest snapshot.
+def newest_snapshot_days(edges: DataFrame, weeks: list[dt.date]) -> dict[dt.date, dt.date | None]:
+    """The day of the newest snapshot before each of ``weeks``, None without one, from one pass over the edges' dates."""
+    at = F.col("snapshot_at")
+    return dict(zip(weeks, edges.select(*[F.to_date(F.max(F.when(at < ts_lit(week), at))) for week in weeks]).first()))
+
+
+def latest_edge_snapshot(edges: DataFrame, days: set[dt.date] | None = None) -> DataFrame:
+    """Edges dated on the UTC day of the newest snapshot, or on any of ``days`` if the newest ones of several weeks are known.
 
     The start of that day is a scalar subquery that Spark evaluates once.  The
     filter compares the raw column with it, so the Parquet scan can skip the
     row groups of older snapshots.
     """
+    if days is not None:
+        at = F.col("snapshot_at")
+        return edges.where(reduce(
+            lambda one, two: one | two, [(at >= ts_lit(day)) & (at < ts_lit(day + dt.timedelta(days=1))) for day in sorted(days)], F.lit(False)))
     newest_day = edges.select(F.date_trunc("day", F.max("snapshot_at"))).scalar()
     return edges.where(F.col("snapshot_at") >= newest_day)
 
@@ -62,6 +75,12 @@ def fresh_lists(edges: DataFrame, n: int = 100) -> DataFrame:
     return top_dependents(with_ecosystem(latest_edge_snapshot(edges)), ["ecosystem"], n)
 
 
+def fresh_lists_of_days(edges: DataFrame, days: set[dt.date], n: int = 100) -> DataFrame:
+    """The ``fresh_lists`` of several snapshots, each with its ``day``, from one pass over the edges."""
+    dated = with_ecosystem(latest_edge_snapshot(edges, days)).withColumn("day", F.to_date("snapshot_at"))
+    return top_dependents(dated, ["day", "ecosystem"], n)
+
+
 def universe_refresh(fresh: DataFrame, latest: DataFrame, ecosystem: str, n: int = 100, threshold: float = 0.95) -> DataFrame:
     """This week's tracked list for one ecosystem: its part of ``fresh_lists`` or, if that overlaps too little, the previous list."""
     fresh = fresh.where(F.col("ecosystem") == ecosystem)

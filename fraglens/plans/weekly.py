@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.config import DEFAULT_CONFIG, ScoringConfig
-from fraglens.functions import ts_lit
+from fraglens.functions import date_lit, ts_lit
 from fraglens.operators import activity, checks, daily, extract, health, marts, registry, scoring, universe
 from fraglens.plans.storage import RunStore
 from fraglens.sources.payloads import latest_fetch_per_target, payload_status
@@ -32,26 +32,46 @@ class WeeklyJob:
     def for_weeks(self, weeks: list[dt.date]) -> list[WeeklyJob]:
         """The jobs of ``weeks`` over the same landed tables, which are read once for all of them.
 
-        Event tables are reduced to days that the weeks share.  Payloads have
-        no history, so the stored ones are shared too; dependency edges that
-        were recorded from a week on are left out of it.
+        Event tables are reduced to days that the weeks share.  Payloads,
+        advisories and fetch outcomes have no history, so the tables made from
+        them are shared too; dependency edges that were recorded from a week
+        on are left out of it.
         """
         cfg, first, last = self.cfg, min(weeks), max(weeks)
-        commits = self._keep(daily.commit_days(self.t.commit_log, first, last, cfg.commit_days), "commit_days")
-        releases = self._keep(daily.release_days(self.t.repo_releases), "release_days")
+        commits = self._keep(daily.commit_activity(
+            daily.commit_days(self.t.commit_log, first, last, cfg.commit_days), *weeks, days=cfg.commit_days, cap=cfg.commit_cap,
+        ), "commit_activity")
+        releases = self._keep(
+            daily.release_cadence(daily.release_days(self.t.repo_releases), *weeks, days=cfg.release_days), "release_cadence")
         issues = self._keep(
             daily.answered_issues(self.t.repo_issues, self.t.issue_comments, first, last, cfg.issue_days), "answered_issues")
         downloads = self._keep(daily.download_days(self.t.daily_downloads, first, last, cfg.download_days), "download_days")
         contributors = self._keep(self.contributor_concentration, "contributor_concentration")
+        staged = self._keep(registry.registry_staging(
+            self.latest, self.npm_packages, self.pypi_records, downloads, last, cfg.download_days,
+            (*registry.REGISTRY_COLUMNS, "raw_name"),
+        ), "staged")
+        targets = self._keep(registry.repo_fetch_targets(staged), "targets")
+        vulns = self._keep(activity.vulnerability_rollup(staged, self.t.package_advisories, self.t.advisories), "vulns")
+        fetches = self._keep(self.t.ingest_outcomes.where(F.col("source_name") == "github_commits"), "commit_fetches")
+        lists = self._keep(self.latest.where(F.col("source_name") == "universe_list"), "stored_lists")
+        newest = universe.newest_snapshot_days(self.t.dependency_edges, weeks)
+        fresh = self._keep(
+            universe.fresh_lists_of_days(self.t.dependency_edges, {day for day in newest.values() if day}, cfg.universe_size), "fresh_lists")
         jobs = []
         for week in weeks:
             past = WeeklyJob(self.spark, self.tables_dir, cfg.with_week(week))
             past.latest, past.repos, past.scorecards = self.latest, self.repos, self.scorecards
             past.npm_packages, past.pypi_records = self.npm_packages, self.pypi_records
             past.edges = self.t.dependency_edges.where(F.col("snapshot_at") < ts_lit(week))
+            past.fresh_lists, past.stored_lists = fresh.where(F.col("day") == F.lit(newest[week])).drop("day"), lists
             past.daily_downloads, past.contributor_concentration = downloads, contributors
-            past.commit_activity = daily.commit_activity(commits, week, cfg.commit_days, cfg.commit_cap)
-            past.release_cadence = daily.release_cadence(releases, week, cfg.release_days)
+            past.registry = self._keep(registry.with_npm_downloads(staged, extract.trailing_npm_downloads(
+                downloads, self.npm_packages, self.latest, week, cfg.download_days)), f"registry-{week}")
+            past.targets, past.vulns, past.commit_fetches = targets, vulns, fetches
+            past.source_health = self.source_health.withColumn("snapshot_week", date_lit(week))
+            past.commit_activity, past.release_cadence = (
+                df.where(F.col("week") == date_lit(week)).drop("week") for df in (commits, releases))
             past.issue_responsiveness = daily.issue_responsiveness(issues, week, cfg.issue_days)
             jobs.append(past)
         return jobs
@@ -102,10 +122,18 @@ class WeeklyJob:
     def edges(self) -> DataFrame:
         return self.t.dependency_edges
 
+    @cached_property
+    def fresh_lists(self) -> DataFrame:
+        return self._keep(universe.fresh_lists(self.edges, self.cfg.universe_size), "fresh_lists")
+
+    @cached_property
+    def stored_lists(self) -> DataFrame:
+        """Payloads among which the previously stored lists are."""
+        return self.latest
+
     @cached_property
     def universe(self) -> DataFrame:
-        fresh = self._keep(universe.fresh_lists(self.edges, self.cfg.universe_size), "fresh_lists")
-        npm, pypi = (universe.universe_refresh(fresh, self.latest, e, self.cfg.universe_size, self.cfg.universe_overlap_threshold)
+        npm, pypi = (universe.universe_refresh(self.fresh_lists, self.stored_lists, e, self.cfg.universe_size, self.cfg.universe_overlap_threshold)
                      for e in universe.ECOSYSTEM_SYSTEMS)
         return self._keep(npm.unionByName(pypi), "universe")
 
@@ -148,11 +176,16 @@ class WeeklyJob:
     def issue_responsiveness(self) -> DataFrame:
         return activity.issue_responsiveness(self.t.repo_issues, self.eligible_issues, self.first_responses)
 
+    @cached_property
+    def commit_fetches(self) -> DataFrame:
+        """Fetch outcomes among which those of the commit source are."""
+        return self.t.ingest_outcomes
+
     @cached_property
     def rollup(self) -> DataFrame:
         return self._keep(activity.repo_signal_rollup(
             self.targets, self.commit_activity, self.contributor_concentration, self.release_cadence,
-            self.issue_responsiveness, self.t.ingest_outcomes,
+            self.issue_responsiveness, self.commit_fetches,
         ), "rollup")
 
     @cached_property

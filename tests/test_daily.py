@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraglens.operators import activity, daily
 from fraglens.sources.tables import TABLE_SCHEMAS, Tables
@@ -45,3 +46,25 @@ def test_a_commit_recorded_on_several_days_counts_once_in_each_window(spark):
     for week in WEEKS:
         same(daily.commit_activity(by_day, week), activity.commit_activity(log, week))
     assert daily.commit_activity(by_day, T).first().commits_last_365d == 5
+
+
+def test_several_weeks_in_one_pass_equal_each_on_its_own(spark):
+    t = Tables(spark, data_dir("odd"))
+    commits, releases = daily.commit_days(t.commit_log, WEEKS[-1], T).cache(), daily.release_days(t.repo_releases).cache()
+    activities, cadences = daily.commit_activity(commits, *WEEKS), daily.release_cadence(releases, *WEEKS)
+    for week in WEEKS:
+        same(activities.where(F.col("week") == week), activity.commit_activity(t.commit_log, week))
+        same(cadences.where(F.col("week") == week), activity.release_cadence(t.repo_releases, week))
+
+
+def test_days_that_all_windows_hold_are_summed_up(spark):
+    """Made-up downloads of one package on every day, one of them recorded twice."""
+    days = [(T - dt.timedelta(days=n), 10**n if n < 3 else n) for n in range(140)]
+    rows = [("a", day, n) for day, n in [*days, days[50]]] + [("a", T - dt.timedelta(days=60), None), ("b", T - dt.timedelta(days=60), None)]
+    log = spark.createDataFrame(rows, "package_name string, day date, downloads long")
+    by_day = daily.download_days(log, WEEKS[1], T)
+    assert by_day.where("package_name = 'a'").count() == 1 + 2 * 7
+    for week in WEEKS[:2]:
+        total = lambda df: df.where((F.col("day") >= week - dt.timedelta(days=90)) & (F.col("day") < week)).agg(F.sum("n")).first()[0]
+        once = log.groupBy("package_name", "day").agg(F.max("downloads").alias("n"))
+        assert total(by_day.withColumnRenamed("downloads", "n")) == total(once)

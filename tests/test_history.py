@@ -134,3 +134,35 @@ def test_weeks_share_the_extracted_packages(spark):
     job = WeeklyJob(spark, data_dir("odd"))
     for past in job.for_weeks(D[1:]):
         assert past.npm_packages is job.npm_packages and past.pypi_records is job.pypi_records
+
+
+def _rows(df):
+    return sorted(map(str, df.select(*sorted(df.columns)).collect()))
+
+
+def test_weeks_take_their_own_snapshot_from_one_ranking(spark, monkeypatch):
+    """Made-up edges: none before the first week, one snapshot that two weeks share, and one whose names nobody uses directly."""
+    days = {D[0]: {"a": 3, "b": 2, "c": 2}, D[0] + dt.timedelta(days=2): {"b": 4, "c": 1}, D[2]: {"d": 1}}
+    edges = _edges(spark, {(day, system): names for day, names in days.items() for system in ("NPM", "PYPI", "GO")})
+    unused = spark.createDataFrame([(dt.datetime.combine(D[2] + dt.timedelta(days=3), dt.time()), "NPM", "e", "user", 2)], EDGES)
+    weeks = [D[0] + dt.timedelta(days=7 * i) for i in range(4)]
+    job, ranked, top = WeeklyJob(spark, data_dir("odd")), [], universe.top_dependents
+    job.t._cache["dependency_edges"] = edges.unionByName(unused)
+    monkeypatch.setattr(universe, "top_dependents", lambda *given: ranked.append(given) or top(*given))
+    past = job.for_weeks(weeks)
+    lists = [_rows(p.fresh_lists) for p in past]
+    assert len(ranked) == 1
+    assert lists == [_rows(universe.fresh_lists(p.edges, p.cfg.universe_size)) for p in past]
+    assert [len(x) for x in lists] == [0, 4, 4, 0]
+
+
+def test_weeks_share_what_has_no_history(spark):
+    job = WeeklyJob(spark, data_dir("odd"))
+    past = job.for_weeks(D)
+    for p in past:
+        assert p.vulns is past[0].vulns and p.targets is past[0].targets
+        own = WeeklyJob(spark, data_dir("odd"), p.cfg)
+        own.latest, own.npm_packages, own.pypi_records = job.latest, job.npm_packages, job.pypi_records
+        for name in ("registry", "targets", "vulns", "source_health", "rollup"):
+            assert _rows(getattr(p, name)) == _rows(getattr(own, name)) != [], name
+    assert _rows(past[0].registry) != _rows(past[2].registry)
