@@ -69,8 +69,9 @@ class Tree(NamedTuple):
                     found.append(int(self.leaf[node]))
                     total += held[found[-1]]
                 continue
-            for child in self.children[node]:
-                heapq.heappush(queue, (float(((self.centres[child] - point) ** 2).sum()), child))
+            children = self.children[node]
+            for entry in zip(((self.centres[children] - point) ** 2).sum(1).tolist(), children):
+                heapq.heappush(queue, entry)
         return found
 
 
