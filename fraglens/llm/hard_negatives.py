op11_hard_negatives: look only at rows that can still be among the best

Symptom: The search for negatives spent most of its time in Python, on rows that could no longer be among the best.
Evidence: For every leaf it opened, the search compared labels and both score limits of all rows, built lists and sorted again, even if no row reached the k-th best score. 500 anchors over a page of 3,418 rows took 0.20 s for negatives and 0.20 s for positives (best of nine runs).
Fix: Scores are first compared with the k-th best one. Only rows that reach it are looked at further, and a leaf without any is left at once.
Effect: at 0.6 GB of input CPU 327 -> 302 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5633 -> 3235 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 240 -> 123 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 300 -> 283 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -134,9 +134,10 @@ class Tree:
         """
         limits = [b.limits(queries) for b in self.levels]
         top = len(self.levels) - 1
+        leaves = [slice(at, at + LEAF) for at in range(0, len(self.ids), LEAF)]
         for q, (label, same, low, high, floor) in enumerate(wanted):
             found: list[tuple[int, int]] = []
-            queue = [(-limits[top][1][q, 0], top, 0)]
+            queue = [(-limits[top][1][q, 0].item(), top, 0)]
             while queue:
                 most, level, box = heapq.heappop(queue)
                 least = max(low, floor, found[-1][0] if len(found) == k else low)
@@ -145,13 +146,19 @@ class Tree:
                 if level:
                     inside = slice(box * FAN, box * FAN + FAN)
                     at_least, at_most = (x[q, inside] for x in limits[level - 1])
-                    for child in np.flatnonzero((at_least <= high) & (at_most >= least)):
-                        heapq.heappush(queue, (-at_most[child], level - 1, box * FAN + int(child)))
+                    opened = ((at_least <= high) & (at_most >= least)).nonzero()[0]
+                    for child, promise in zip(opened.tolist(), at_most[opened].tolist()):
+                        heapq.heappush(queue, (-promise, level - 1, box * FAN + child))
                     continue
-                rows = slice(box * LEAF, box * LEAF + LEAF)
+                rows = leaves[box]
                 scores = self.vectors[rows] @ queries[q]
-                fits = ((self.labels[rows] == label) == same) & (scores >= least) & (scores <= high)
-                found += [(int(s), i) for s, i in zip(scores[fits].tolist(), self.ids[rows][fits].tolist())]
+                # once k rows are found, few leaves hold a better one, so the other conditions are only tried on those rows
+                near = (scores >= least).nonzero()[0]
+                if not len(near):
+                    continue
+                scores = scores[near]
+                fits = ((self.labels[rows][near] == label) == same) & (scores <= high)
+                found += [(int(s), i) for s, i in zip(scores[fits].tolist(), self.ids[rows][near[fits]].tolist())]
                 found = sorted(found, key=lambda x: (-x[0], x[1]))[:k]
             yield found
 

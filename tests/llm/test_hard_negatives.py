@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +54,16 @@ def test_no_rows_and_no_anchors(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert hard_negatives.mine(empty, F.lit(True)).collect() == []
     assert hard_negatives.mine(spark.createDataFrame([(1, [1.0], 1, "x")], COLUMNS), F.lit(False)).collect() == []
+
+
+@pytest.mark.parametrize("kind", ["float64", "int64"])
+def test_search_keeps_rows_on_the_limits_of_a_range(kind):
+    pick = random.Random(3)
+    vectors = np.array([[pick.randrange(-3, 4) for _ in range(4)] for _ in range(700)], kind)
+    ids, labels = np.arange(700), np.array([i % 3 for i in range(700)])
+    tree, queries = hard_negatives.Tree(ids, labels, vectors), vectors[:30]
+    for same in (True, False):
+        wanted = [(i % 3, same, -2, i % 9, -2 if i % 2 else -(1 << 62)) for i in range(30)]
+        for query, (label, _, low, high, _), found in zip(queries, wanted, tree.search(queries, wanted, 5)):
+            scored = sorted((-int(v @ query), i) for i, v in enumerate(vectors) if (i % 3 == label) == same and low <= v @ query <= high)
+            assert found == [(-s, i) for s, i in scored[:5]]
